@@ -39,17 +39,22 @@ def build_session(master: str | None = None, app_name: str = "quarry",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir).  The
-    library never invents a machine-local folder: a session without one is a
-    configuration error that the caller must fix.
+    Read from the context's checkpoint dir or the ``spark.checkpoint.dir``
+    setting.  The library never invents a machine-local folder: a session
+    without one is a configuration error that the caller must fix.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        try:
+            path = spark.conf.get("spark.checkpoint.dir", None)
+        except Exception:
+            path = None
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage")
-    spark.sparkContext.setCheckpointDir(path)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
     return path
 
 

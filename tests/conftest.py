@@ -28,9 +28,8 @@ def spark():
     session = build_session(
         master="local[*]", app_name="quarry-tests", shuffle_partitions=8,
         extra_conf={"spark.driver.memory": "8g",
-                    "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse")})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
+                    "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+                    "spark.checkpoint.dir": os.path.join(scratch, "checkpoints")})
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
