@@ -99,3 +99,24 @@ def global_rank(df: DataFrame, order_col: str, rank_name: str = "rank0",
     distributed via quantile buckets."""
     bucketed, b = quantile_bucket(df, order_col, buckets)
     return rank_with_buckets(bucketed, [], b, [F.col(order_col)], rank_name).drop(b)
+
+
+def row_numbers(df: DataFrame, order_cols: Sequence, name: str = "row_number") -> DataFrame:
+    """0-based position of every row in the total order ``order_cols``.
+
+    A distributed sort (range partitioning) puts rows in order across
+    partitions; each row takes its index within its sorted partition, the
+    table is checkpointed so those indexes are stable, and per-partition counts
+    (one row per partition) become offsets.  Exact, with no single-task window.
+    """
+    from quarry.session import cut_lineage
+    ordered = df.orderBy(*order_cols).withColumn("__mid", F.monotonically_increasing_id())
+    ordered = cut_lineage(ordered).withColumn("__part", F.shiftright("__mid", 33))
+    parts = ordered.groupBy("__part").agg(F.min("__mid").alias("__first"),
+                                          F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0))) \
+                   .drop("__n")
+    return ordered.join(F.broadcast(offsets), "__part").withColumn(
+        name, F.col("__offset") + F.col("__mid") - F.col("__first")) \
+        .drop("__part", "__mid", "__first", "__offset")

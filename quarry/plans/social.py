@@ -203,3 +203,14 @@ def approx_distinct_authors(spark: SparkSession, tables_dir: str, rsd: float = 0
           .filter(F.col("is_object") & F.col("id").isNotNull())
     return p.groupBy("friend_of").agg(F.approx_count_distinct("sent_by", rsd).alias("authors"),
                                       F.approx_count_distinct("id", rsd).alias("posts"))
+
+
+def tweet_archive_roundtrip(spark: SparkSession, tables_dir: str, archive_dir: str | None = None) -> DataFrame:
+    """Archive the post table as column-to-row JSON (rows numbered by
+    (friend_of, id)) and reload it into typed columns."""
+    from quarry.session import scratch_path
+    from quarry.sources.archive import read_column_archive, write_column_archive
+    path = archive_dir or scratch_path(spark, "posts-archive")
+    table = posts_table(spark, tables_dir)
+    write_column_archive(table, path, [F.col("friend_of").asc_nulls_first(), F.col("id")])
+    return read_column_archive(spark, path, table.schema)

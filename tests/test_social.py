@@ -40,3 +40,16 @@ def test_lexicon_classes(spark):
         "id long, full_text string")
     got = {r.id: (r.matched, r.lex_sentiment) for r in lexicon_scores(posts, lex, ["id"]).collect()}
     assert got == {1: (1, 0), 2: (1, 1), 3: (2, 2), 4: (0, 1), 5: (0, 1), 6: (3, 1)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_archive_round_trip(spark, data_dir, folder, scratch_dir):
+    tables = f"{data_dir}/{folder}"
+    back = social.tweet_archive_roundtrip(spark, tables, archive_dir=f"{scratch_dir}/a")
+    table = social.posts_table(spark, tables)
+    assert back.count() == table.count()
+    assert back.drop("row_number").exceptAll(table).count() == 0
+    from pyspark.sql import Window, functions as F
+    w = Window.orderBy(F.col("friend_of").asc_nulls_first(), "id")
+    want = table.withColumn("row_number", F.row_number().over(w) - 1)
+    assert back.exceptAll(want.select(*back.columns)).count() == 0
