@@ -46,11 +46,13 @@ def min_df_threshold(min_df, n_docs: Column) -> Column:
 def vocabulary(counts: DataFrame, n_docs: Column, min_df=1, term: str = "term") -> DataFrame:
     """Terms with document frequency >= min_df, numbered from 0 in binary order.
 
-    The numbering is a window over the vocabulary only (one row per term).
+    The numbering is a distributed sort of the vocabulary with per-partition
+    offsets, so a vocabulary of any size is numbered without a single task.
     """
+    from quarry.operators.ranking import row_numbers
     df = document_frequency(counts, term).filter(F.col("df") >= min_df_threshold(min_df, n_docs))
-    return df.select(term, "df", (F.row_number().over(Window.orderBy(term)) - 1)
-                     .cast("int").alias("term_index"))
+    return row_numbers(df, [F.col(term)], "term_index") \
+        .select(term, "df", F.col("term_index").cast("int"))
 
 
 def tfidf_weights(counts: DataFrame, doc_col: str, n_docs: Column, term: str = "term") -> DataFrame:
