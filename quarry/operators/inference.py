@@ -165,13 +165,9 @@ def normality_test(df: DataFrame, group_cols: Sequence[str], x: str) -> DataFram
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], x: str,
                     probs: Sequence[float]) -> DataFrame:
     """Linearly interpolated quantiles (position p * (n - 1)), one row per
-    (group, p).  Spark's ``percentile`` is exact and aggregates per group."""
-    arr = F.percentile(F.col(x), F.array(*[F.lit(float(p)) for p in probs]))
-    q = df.filter(F.col(x).isNotNull()).groupBy(*group_cols).agg(arr.alias("__q"))
-    return q.select(*group_cols, F.posexplode("__q").alias("__i", "value")) \
-            .select(*group_cols,
-                    F.element_at(F.array(*[F.lit(float(p)) for p in probs]), F.col("__i") + 1)
-                    .alias("p"), "value")
+    (group, p), exact with bounded memory per task (see ``quantiles``)."""
+    from quarry.operators.quantiles import quantile_table
+    return quantile_table(df, group_cols, x, probs)
 
 
 def zscores(df: DataFrame, key_cols: Sequence[str], x: str) -> DataFrame:

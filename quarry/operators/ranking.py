@@ -64,13 +64,28 @@ def rank_with_buckets(df: DataFrame, partition_cols: Sequence[str], bucket_col:
               .drop("__offset"))
 
 
+ROWS_PER_BUCKET = 500_000
+
+
 def seeded_rank(df: DataFrame, key_col: str, seed: int, partition_cols: Sequence[str] = (),
                 buckets: int = 1024, u_name: str = "u") -> DataFrame:
     """Adds ``u`` = md5 uniform of ``seed:key`` and ``rank0``, the 0-based
-    rank by (u, key) within ``partition_cols``."""
+    rank by (u, key) within ``partition_cols``.
+
+    Each partition gets at least ``buckets`` buckets, more for large ones, so
+    a bucket holds about ``ROWS_PER_BUCKET`` rows at most: u is uniform, so
+    equal-width buckets of u are equally full.
+    """
+    parts = list(partition_cols)
     with_u = df.withColumn(u_name, md5_uniform(seed, F.col(key_col)))
-    bucketed = with_u.withColumn("__bucket", uniform_bucket(F.col(u_name), buckets))
-    return rank_with_buckets(bucketed, partition_cols, "__bucket",
+    sizes = with_u.groupBy(*parts).agg(F.count(F.lit(1)).alias("__size"))
+    width = F.greatest(F.lit(buckets), F.ceil(F.col("__size") / F.lit(ROWS_PER_BUCKET))).cast("int")
+    # one row per partition value: bounded by the number of classes
+    sized = with_u.join(F.broadcast(sizes.select(*parts, width.alias("__nb"))), parts) if parts \
+        else with_u.withColumn("__nb", sizes.select(width).scalar())
+    bucketed = sized.withColumn(
+        "__bucket", F.least(F.floor(F.col(u_name) * F.col("__nb")), F.col("__nb") - 1).cast("int"))
+    return rank_with_buckets(bucketed.drop("__nb"), parts, "__bucket",
                              [F.col(u_name), F.col(key_col)]).drop("__bucket")
 
 
@@ -96,8 +111,9 @@ def stratified_folds(df: DataFrame, key_col: str, class_col: str, k: int,
 def global_rank(df: DataFrame, order_col: str, rank_name: str = "rank0",
                 buckets: int = 256) -> DataFrame:
     """0-based rank of every row by ``order_col`` (then by itself), exact and
-    distributed via quantile buckets."""
-    bucketed, b = quantile_bucket(df, order_col, buckets)
+    distributed via quantile buckets (more buckets for larger tables)."""
+    n = df.count()
+    bucketed, b = quantile_bucket(df, order_col, max(buckets, -(-n // ROWS_PER_BUCKET)))
     return rank_with_buckets(bucketed, [], b, [F.col(order_col)], rank_name).drop(b)
 
 

@@ -161,12 +161,16 @@ def through_origin(df: DataFrame, y: str, x: str) -> DataFrame:
 def tukey_filter(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Keep rows whose every non-null value lies within its column's fences
     Q1 - 1.5 IQR and Q3 + 1.5 IQR (inclusive)."""
-    q = global_stats(df, **{f"q{i}": F.percentile(F.col(c).cast("double"),
-                                                  F.array(F.lit(0.25), F.lit(0.75)))
-                            for i, c in enumerate(cols)})
+    from quarry.operators.quantiles import quantile_table
+    long = df.select(F.inline(F.array(*[F.struct(F.lit(i).alias("__c"), F.col(c).cast("double").alias("__v"))
+                                        for i, c in enumerate(cols)])))
+    qt = quantile_table(long, ["__c"], "__v", [0.25, 0.75])
+    fences = qt.agg(*[F.max(F.when((F.col("__c") == i) & (F.col("p") == p), F.col("value"))).alias(f"q{i}_{k}")
+                      for i in range(len(cols)) for k, p in ((1, 0.25), (3, 0.75))])
+    q = fences.select(F.struct(*fences.columns)).scalar()
     cond = F.lit(True)
     for i, c in enumerate(cols):
-        q1, q3 = F.element_at(q.getField(f"q{i}"), 1), F.element_at(q.getField(f"q{i}"), 2)
+        q1, q3 = q.getField(f"q{i}_1"), q.getField(f"q{i}_3")
         iqr = q3 - q1
         v = F.col(c).cast("double")
         cond = cond & (v.isNull() | ((v >= q1 - 1.5 * iqr) & (v <= q3 + 1.5 * iqr)))

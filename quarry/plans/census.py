@@ -91,20 +91,24 @@ def census_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def census_describe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """count, mean, sample SD, min, exact quartiles and max per numeric column."""
+    from quarry.operators.quantiles import quantile_table
     df = _census(spark, tables_dir)
     aggs = []
     for i, c in enumerate(NUMERIC_PROFILE):
         v = F.col(c).cast("double")
         aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"m{i}"),
                  F.when(F.count(v) >= 2, F.stddev_samp(v)).alias(f"s{i}"),
-                 F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}"),
-                 F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias(f"q{i}")]
-    agg = df.agg(*aggs)
+                 F.min(v).alias(f"lo{i}"), F.max(v).alias(f"hi{i}")]
     entries = [(F.lit(c), F.col(f"n{i}"), F.col(f"m{i}"), F.col(f"s{i}"), F.col(f"lo{i}"),
-                F.element_at(f"q{i}", 1), F.element_at(f"q{i}", 2), F.element_at(f"q{i}", 3),
                 F.col(f"hi{i}")) for i, c in enumerate(NUMERIC_PROFILE)]
-    return agg.select(_stack(entries, ["column", "count", "mean", "std", "min", "q25", "q50",
-                                       "q75", "max"]))
+    summary = df.agg(*aggs).select(_stack(entries, ["column", "count", "mean", "std", "min", "max"]))
+    long = df.select(_stack([(F.lit(c), F.col(c).cast("double")) for c in NUMERIC_PROFILE],
+                            ["column", "__v"]))
+    q = quantile_table(long, ["column"], "__v", [0.25, 0.5, 0.75]).groupBy("column").agg(
+        *[F.max(F.when(F.col("p") == p, F.col("value"))).alias(n)
+          for p, n in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))])
+    return summary.join(q, "column", "left").select("column", "count", "mean", "std", "min", "q25",
+                                                    "q50", "q75", "max")
 
 
 CENSUS_DESCRIBE_SQL = "\nUNION ALL\n".join(
@@ -236,12 +240,13 @@ WHERE (label AND total > 10000) OR (NOT label AND total > 1000)
 
 def gain_box_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Box-plot statistics of net capital amount per label."""
+    from quarry.operators.quantiles import quantile_table
     rows = derived_measure_filter(spark, tables_dir)
-    q = rows.groupBy("label").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("total").alias("mean"),
-        F.percentile(F.col("total"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("__q"))
-    q = q.select("label", "n", "mean", F.element_at("__q", 1).alias("q1"),
-                 F.element_at("__q", 2).alias("median"), F.element_at("__q", 3).alias("q3"))
+    quart = quantile_table(rows, ["label"], "total", [0.25, 0.5, 0.75]).groupBy("label").agg(
+        *[F.max(F.when(F.col("p") == p, F.col("value"))).alias(n)
+          for p, n in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))])
+    q = rows.groupBy("label").agg(F.count(F.lit(1)).alias("n"), F.avg("total").alias("mean")) \
+            .join(quart, "label")
     fences = q.select("label", (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("__lo"),
                       (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("__hi"))
     # one row per label: a broadcast bounded by the number of labels

@@ -101,12 +101,12 @@ def residual_qq(spark: SparkSession, tables_dir: str, points: int = 99) -> DataF
     """Residual quantiles against standard normal quantiles."""
     res = ols_residuals(spark, tables_dir)
     probs = [i / (points + 1) for i in range(1, points + 1)]
-    q = res.agg(F.percentile("residual", F.array(*[F.lit(p) for p in probs])).alias("__q"))
+    from quarry.operators.quantiles import quantile_table
+    q = quantile_table(res, [], "residual", probs)
     theory = F.array(*[F.lit(normal_ppf(p)) for p in probs])
-    pr = F.array(*[F.lit(p) for p in probs])
-    return q.select(F.posexplode("__q").alias("__i", "sample")).select(
-        (F.col("__i") + 1).cast("int").alias("i"), F.element_at(pr, F.col("__i") + 1).alias("p"),
-        F.element_at(theory, F.col("__i") + 1).alias("theoretical"), "sample")
+    idx = F.round(F.col("p") * (points + 1)).cast("int")
+    return q.select(idx.alias("i"), "p", F.element_at(theory, idx).alias("theoretical"),
+                    F.col("value").alias("sample"))
 
 
 def ols_no_intercept(spark: SparkSession, tables_dir: str) -> DataFrame:

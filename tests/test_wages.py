@@ -70,7 +70,7 @@ def test_compare_and_qq(spark, sf001):
     full = wages.ols_fit_statistics(spark, sf001).first()
     row = cmp[cmp.k == 3].iloc[0]
     assert math.isclose(row.aic, full.aic, rel_tol=1e-9)
-    qq = wages.residual_qq(spark, sf001).toPandas()
+    qq = wages.residual_qq(spark, sf001).toPandas().sort_values("i").reset_index(drop=True)
     res = wages.ols_residuals(spark, sf001).toPandas().residual.to_numpy()
     assert len(qq) == 99
     assert np.allclose(qq["sample"], np.quantile(res, qq["p"]), atol=1e-9)
