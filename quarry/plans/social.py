@@ -59,7 +59,7 @@ FROM posts
 def scored_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts with lexicon scores and the day of posting."""
     t = Tables(spark, tables_dir)
-    p = posts(spark, tables_dir)
+    p = posts(spark, tables_dir).select("id", "friend_of", "sent_by", "date", "full_text")
     s = so.lexicon_scores(p, t.sentiment_lexicon, ["id", "friend_of"])
     return s.withColumn("day", so.post_day(F.col("date")))
 
