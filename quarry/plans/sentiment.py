@@ -71,7 +71,7 @@ def model_scored_posts(spark: SparkSession, tables_dir: str, model: SentimentMod
     """Lexicon-scored posts plus the model class of each post."""
     s = social.scored_posts(spark, tables_dir)
     m = model or train_sentiment_model(spark, tables_dir)
-    keyed = s.withColumn("__k", F.xxhash64("id", "friend_of"))
+    keyed = s.withColumn("__k", F.struct("id", "friend_of"))
     scored = m.transform(keyed.select("__k", "full_text"), "__k", "full_text") \
               .select("__k", F.col("prediction").alias("model_sentiment"))
     return keyed.join(scored, "__k").drop("__k")
