@@ -10,7 +10,8 @@ Bootstrap resampling uses Poisson(1) weights on block summaries: rows are
 hashed into a fixed number of blocks per group, each block is reduced to
 (count, sum, sum of squares), and every replicate draws one weight per block.
 The work is groups x blocks x replicates, independent of the number of rows,
-and every row contributes through its block.  With rows assigned to blocks at
+and every row contributes through its block; each task draws one chunk of
+replicates with a seeded generator.  With rows assigned to blocks at
 random, the resampled mean keeps the variance and skewness of the row-level
 bootstrap to leading order.
 """
@@ -20,34 +21,15 @@ from __future__ import annotations
 import math
 from typing import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.functions.distributions import (normal_cdf_udf, normal_sf_udf, t_quantile_udf,
                                             t_two_sided_p_udf)
 
-# Poisson(1) cumulative probabilities P(K <= k), k = 0.. used to turn a uniform
-# into a Poisson(1) weight by inverse CDF.
-_POISSON1_CDF = []
-_acc = 0.0
-for _k in range(20):
-    _acc += math.exp(-1.0) / math.factorial(_k)
-    _POISSON1_CDF.append(_acc)
-
-
-def hash_uniform(*cols: Column) -> Column:
-    """Fast uniform in [0, 1) from xxhash64 of the given columns; the same
-    inputs give the same value on any partitioning."""
-    h = F.xxhash64(*cols)
-    return (h.bitwiseAND(F.lit((1 << 53) - 1))).cast("double") / F.lit(float(1 << 53))
-
-
-def poisson1(u: Column) -> Column:
-    expr = F.lit(len(_POISSON1_CDF))
-    for k in reversed(range(len(_POISSON1_CDF))):
-        expr = F.when(u < F.lit(_POISSON1_CDF[k]), F.lit(k)).otherwise(expr)
-    return expr
-
 
 def moments(df: DataFrame, group_cols: Sequence[str], x: str) -> DataFrame:
     """n, mean, population and sample SD per group over non-null x."""
@@ -220,15 +202,49 @@ def block_summaries(df: DataFrame, group_cols: Sequence[str], key_col: str, x: s
 
 
 def poisson_bootstrap(summaries: DataFrame, group_cols: Sequence[str], replicates: int,
-                      seed: int) -> DataFrame:
-    """Per (group, replicate): weighted n, sum and sum of squares."""
-    rep = F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))).alias("replicate")
-    exploded = summaries.select(*group_cols, "block", "bn", "bs", "bq", rep)
-    gkey = [F.col(c).cast("string") for c in group_cols] or [F.lit("")]
-    w = poisson1(hash_uniform(F.lit(seed), *gkey, F.col("block"), F.col("replicate")))
-    return exploded.groupBy(*group_cols, "replicate").agg(
-        F.sum(w * F.col("bn")).alias("rn"), F.sum(w * F.col("bs")).alias("rs"),
-        F.sum(w * F.col("bq")).alias("rq"))
+                      seed: int, chunk: int = 250) -> DataFrame:
+    """Per (group, replicate): weighted n, sum and sum of squares.
+
+    Each group's block summaries (at most the block count) travel as arrays
+    with every chunk of replicates; a task draws the chunk's Poisson(1)
+    weights with a generator seeded by (seed, group, chunk) and forms the
+    weighted sums as one matrix product.  Chunks are independent tasks, so
+    replicates spread over the cluster and the result does not depend on
+    partitioning.
+    """
+    groups = list(group_cols)
+    gkey = F.xxhash64(*[F.col(c) for c in groups]) if groups else F.lit(0).cast("bigint")
+    packed = summaries.groupBy(*groups).agg(
+        F.collect_list(F.struct("block", "bn", "bs", "bq")).alias("__b"))
+    packed = packed.select(*groups, gkey.alias("q_gkey"), F.array_sort("__b").alias("q_blocks"))
+    n_chunks = -(-replicates // chunk)
+    tasks = packed.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_chunks - 1))).alias("q_chunk"))
+    tasks = tasks.repartition(max(1, n_chunks), "q_chunk", "q_gkey")
+    out_schema = T.StructType([summaries.schema[c] for c in groups] + [
+        T.StructField("replicate", T.IntegerType()), T.StructField("rn", T.DoubleType()),
+        T.StructField("rs", T.DoubleType()), T.StructField("rq", T.DoubleType())])
+
+    def draw(batches):
+        for pdf in batches:
+            frames = []
+            for row in pdf.to_dict("records"):
+                blocks = row["q_blocks"]
+                stats = np.array([[b["bn"], b["bs"], b["bq"]] for b in blocks], dtype=float)
+                first = int(row["q_chunk"]) * chunk
+                count = min(chunk, replicates - first)
+                g = int(row["q_gkey"])
+                rng = np.random.default_rng([seed, g & 0xFFFFFFFF, (g >> 32) & 0xFFFFFFFF,
+                                             int(row["q_chunk"])])
+                weights = rng.poisson(1.0, size=(count, len(blocks)))
+                sums = weights @ stats if len(blocks) else np.zeros((count, 3))
+                cols = {c: [row[c]] * count for c in groups}
+                cols.update({"replicate": np.arange(first, first + count, dtype=np.int32),
+                             "rn": sums[:, 0], "rs": sums[:, 1], "rq": sums[:, 2]})
+                frames.append(pd.DataFrame(cols))
+            if frames:
+                yield pd.concat(frames, ignore_index=True)
+
+    return tasks.mapInPandas(draw, out_schema)
 
 
 def replicate_mean(rn="rn", rs="rs") -> Column:
