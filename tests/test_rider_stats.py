@@ -69,7 +69,7 @@ def test_mean_interval_and_ttests(spark, sf001):
 
 
 def test_normality_statistic(spark):
-    # Made-up skewed sample; reference values from the published transforms.
+    # Made-up skewed sample; expected moments computed with numpy below.
     vals = [float(v) for v in [1, 2, 2, 3, 3, 3, 4, 4, 5, 9, 12, 20]]
     df = spark.createDataFrame([(i, v, "c") for i, v in enumerate(vals)],
                                "rider_id long, avg_dist double, city string")
