@@ -237,3 +237,48 @@ SELECT facid, bookid, memid, starttime, slots, name, membercost, guestcost,
        initialoutlay, monthlymaintenance
 FROM bookings NATURAL JOIN facilities
 """
+
+
+# --- member and usage reports ---------------------------------------------------------
+
+def recommender_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Members who recommended others, with how many members named them.
+
+    Recommendations are counted per recommender id with a map-side partial
+    aggregate, then joined to the recommender's name; ids that do not exist
+    as members are left out.
+    """
+    m = Tables(spark, tables_dir).members
+    counts = m.filter(F.col("recommendedby").isNotNull()) \
+              .groupBy(F.col("recommendedby").alias("memid")) \
+              .agg(F.count(F.lit(1)).alias("recommended"))
+    return counts.join(m.select("memid", "firstname", "surname"), "memid") \
+                 .select("memid", "firstname", "surname", "recommended")
+
+
+RECOMMENDER_COUNTS_SQL = """
+SELECT r.memid, r.firstname, r.surname, count(*) AS recommended
+FROM members m JOIN members r ON r.memid = m.recommendedby
+GROUP BY r.memid, r.firstname, r.surname
+"""
+
+
+def facility_monthly_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Slots booked per facility and calendar month, guests and members apart."""
+    t = Tables(spark, tables_dir)
+    b = t.bookings.select("facid", F.trunc("starttime", "month").alias("month"),
+                          (F.col("memid") == GUEST_ID).alias("is_guest"), "slots")
+    sums = b.groupBy("facid", "month").agg(
+        F.sum(F.when(F.col("is_guest"), F.col("slots")).otherwise(0)).cast("bigint").alias("guest_slots"),
+        F.sum(F.when(~F.col("is_guest"), F.col("slots")).otherwise(0)).cast("bigint").alias("member_slots"))
+    return sums.join(t.facilities.select("facid", "name"), "facid") \
+               .select("facid", "name", "month", "member_slots", "guest_slots")
+
+
+FACILITY_MONTHLY_USAGE_SQL = """
+SELECT b.facid, f.name, CAST(date_trunc('month', b.starttime) AS DATE) AS month,
+       sum(CASE WHEN b.memid <> 0 THEN b.slots ELSE 0 END)::BIGINT AS member_slots,
+       sum(CASE WHEN b.memid = 0 THEN b.slots ELSE 0 END)::BIGINT AS guest_slots
+FROM bookings b JOIN facilities f ON f.facid = b.facid
+GROUP BY b.facid, f.name, month
+"""

@@ -15,6 +15,8 @@ CASES = [
     (club.day_booking_costs_subquery, club.DAY_BOOKING_COSTS_SUBQUERY_SQL, False),
     (club.facility_revenue, club.FACILITY_REVENUE_SQL, True),
     (club.bookings_natural_join, club.BOOKINGS_NATURAL_JOIN_SQL, False),
+    (club.recommender_counts, club.RECOMMENDER_COUNTS_SQL, False),
+    (club.facility_monthly_usage, club.FACILITY_MONTHLY_USAGE_SQL, False),
 ]
 
 
