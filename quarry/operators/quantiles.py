@@ -2,17 +2,23 @@
 
 ``percentile`` merges every distinct value of a group in one task, which does
 not hold for a group with billions of distinct values.  Here an exact order
-statistic is found in two passes:
+statistic is found in one of two ways, chosen from the group sizes:
 
-1. per group, the count n and a quantile sketch (``percentile_approx``) at a
-   fine grid of probabilities; the sketch's rank error is at most n / accuracy;
-2. for each target rank k, grid values bracketing ranks k and k + 1 (with
-   that error margin) give a value window [lo, hi]; one aggregate counts the
-   values below lo and collects only the values inside the window, a slice of
-   about (2 / grid + 4 / accuracy) * n values.
+* direct (groups up to ``EXACT_GROUP_LIMIT`` rows): Spark's exact
+  ``percentile``, whose per-group buffer is then bounded by that size;
+* sketch and window (groups up to ``WINDOW_GROUP_LIMIT`` rows): per group, the
+  count n and a quantile sketch (``percentile_approx``) at a grid of
+  probabilities, whose rank error is at most n / accuracy; for each target
+  rank k, grid values bracketing ranks k and k + 1 give a value window
+  [lo, hi]; one aggregate counts the values below lo and collects only the
+  values inside the window, about (2 / grid + 4 / accuracy) * n values.  The
+  k-th value is the (k - below)-th of the sorted window.
+* distributed sort (larger groups): rows are sorted by (group, value) with
+  range partitioning, numbered exactly (``row_numbers``), and the rows at the
+  target ranks are picked by an equi-join with the small target table.
 
-The k-th value is then the (k - below)-th of the sorted window.  Quantiles are
-linearly interpolated at position p * (n - 1) (0-based), like ``percentile``.
+Quantiles are linearly interpolated at position p * (n - 1) (0-based), like
+``percentile``.
 """
 
 from __future__ import annotations
@@ -22,8 +28,12 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-GRID = 10000
+GRID = 1000
 ACCURACY = 1000000
+# largest group handled by the exact in-memory percentile
+EXACT_GROUP_LIMIT = 1_000_000
+# largest group handled by sketch windows: a window then holds at most ~2M values
+WINDOW_GROUP_LIMIT = 1_000_000_000
 
 
 def quantile_table(df: DataFrame, group_cols: Sequence[str], x: str, probs: Sequence[float],
@@ -31,7 +41,12 @@ def quantile_table(df: DataFrame, group_cols: Sequence[str], x: str, probs: Sequ
     """One row per (group, p): ``value`` = the exact p quantile of non-null x."""
     groups = list(group_cols)
     base = df.select(*groups, F.col(x).cast("double").alias("__v")).filter(F.col("__v").isNotNull())
-    grid_probs = F.array(*[F.lit(i / grid) for i in range(grid + 1)])
+    largest = base.groupBy(*groups).agg(F.count(F.lit(1)).alias("__n")).select(F.max("__n")).first()[0] or 0
+    if largest <= EXACT_GROUP_LIMIT:
+        probs_arr = F.lit([float(q) for q in probs])
+        per = base.groupBy(*groups).agg(F.percentile("__v", probs_arr).alias("__q"))
+        return per.select(*groups, F.inline(F.arrays_zip(probs_arr.alias("p"), F.col("__q").alias("value"))))
+    grid_probs = F.lit([i / grid for i in range(grid + 1)])
     sketch = base.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("__n"),
         F.percentile_approx("__v", grid_probs, accuracy).alias("__g"))
@@ -52,6 +67,8 @@ def quantile_table(df: DataFrame, group_cols: Sequence[str], x: str, probs: Sequ
     if not groups:
         base, targets = base.withColumn("__one", F.lit(1)), targets.withColumn("__one", F.lit(1))
     keys = groups or ["__one"]
+    if largest > WINDOW_GROUP_LIMIT:
+        return _by_sort(base, targets, keys).select(*groups, "p", "value")
     # one row per (group, p): bounded by groups x probabilities
     joined = _null_safe_join(base, targets, keys)
     below = F.col("__lo").isNotNull() & (F.col("__v") < F.col("__lo"))
@@ -77,3 +94,26 @@ def _null_safe_join(rows: DataFrame, small: DataFrame, keys: Sequence[str]) -> D
         part = F.col(c).eqNullSafe(F.col(f"__t_{c}"))
         cond = part if cond is None else cond & part
     return rows.join(F.broadcast(renamed), cond).drop(*[f"__t_{c}" for c in keys])
+
+
+def _by_sort(base: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exact order statistics from a distributed sort with exact row numbers."""
+    from quarry.operators.ranking import row_numbers
+    numbered = row_numbers(base, [*[F.col(c).asc_nulls_first() for c in keys], F.col("__v")], "__rn")
+    first = numbered.groupBy(*keys).agg(F.min("__rn").alias("__first"))
+    ranked = _null_safe_join(numbered, first, keys).withColumn("__r", F.col("__rn") - F.col("__first"))
+    need = targets.select(*keys, "p", "__k", "__frac",
+                          F.explode(F.array(F.col("__k"), F.col("__k") + 1)).alias("__need"))
+    renamed = need.select(*[F.col(c).alias(f"__t_{c}") for c in keys], "p", "__k", "__frac", "__need")
+    cond = F.col("__r") == F.col("__need")
+    for c in keys:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"__t_{c}"))
+    # the target table has two rows per (group, p)
+    picked = ranked.join(F.broadcast(renamed), cond)
+    out = picked.groupBy(*keys, "p", "__k", "__frac").agg(
+        F.max(F.when(F.col("__need") == F.col("__k"), F.col("__v"))).alias("__v0"),
+        F.max(F.when(F.col("__need") == F.col("__k") + 1, F.col("__v"))).alias("__v1"))
+    v1 = F.coalesce(F.col("__v1"), F.col("__v0"))
+    value = F.when(F.col("__frac") == 0, F.col("__v0")) \
+             .otherwise(F.col("__v0") + F.col("__frac") * (v1 - F.col("__v0")))
+    return out.select(*keys, "p", value.alias("value"))
