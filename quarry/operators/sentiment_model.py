@@ -47,7 +47,7 @@ class SentimentModel:
     # -- training ----------------------------------------------------------------------
     @classmethod
     def fit(cls, docs: DataFrame, doc_col: str, text_col: str, label_col: str,
-            vectors: DataFrame, max_iter: int = 100, reg: float = 1e-4,
+            vectors: DataFrame, max_iter: int = 100, reg: float = 1e-4, tol: float = 1e-4,
             length: int = 10, pad_id: int = 0, dim: int = 50,
             stop_words=tuple(ENGLISH_STOP_WORDS)) -> "SentimentModel":
         unknown = vectors.agg(F.max("word_id")).first()[0]
@@ -56,7 +56,7 @@ class SentimentModel:
         feats = cls.features(docs, doc_col, text_col, vectors, params)
         train = feats.join(docs.select(doc_col, F.col(label_col).cast("double").alias("label")), doc_col)
         lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
-                                maxIter=max_iter, regParam=reg, standardization=True)
+                                maxIter=max_iter, regParam=reg, standardization=True, tol=tol)
         model = Pipeline(stages=[lr]).fit(train)
         return cls(vectors, model, params)
 
