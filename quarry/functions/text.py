@@ -67,3 +67,31 @@ def ngrams(tokens: Column, n: int) -> Column:
     last = F.size(tokens) - F.lit(n)
     starts = F.filter(F.sequence(F.lit(0), F.greatest(last, F.lit(0))), lambda i: i <= last)
     return F.transform(starts, lambda i: F.array_join(F.slice(tokens, i + 1, n), " "))
+
+
+def _fix_stem(s: Column) -> Column:
+    """After removing -ed/-ing: restore a final e after at/bl/iz and undouble
+    a final double consonant (other than l, s, z)."""
+    return (F.when(s.rlike("(at|bl|iz)$"), F.concat(s, F.lit("e")))
+             .when(s.rlike("([^aeioulsz])\\1$"), F.regexp_replace(s, ".$", ""))
+             .otherwise(s))
+
+
+def light_stem(t: Column) -> Column:
+    """A light suffix-stripping stemmer for lower-case tokens: plural forms
+    (sses -> ss, ies -> i, s -> '' unless ss), then eed -> ee after a
+    vowel-consonant pair, and -ed / -ing removed when the rest holds a vowel,
+    with the usual e-restoration and undoubling."""
+    s1 = (F.when(t.endswith("sses"), F.regexp_replace(t, "sses$", "ss"))
+           .when(t.endswith("ies"), F.regexp_replace(t, "ies$", "i"))
+           .when(t.endswith("ss"), t)
+           .when(t.endswith("s"), F.regexp_replace(t, "s$", ""))
+           .otherwise(t))
+    ed_stem = F.regexp_extract(s1, "^(.*[aeiou].*)ed$", 1)
+    ing_stem = F.regexp_extract(s1, "^(.*[aeiou].*)ing$", 1)
+    return (F.when(s1.endswith("eed"),
+                   F.when(s1.rlike("[aeiou][^aeiou].*eed$"), F.regexp_replace(s1, "eed$", "ee"))
+                    .otherwise(s1))
+             .when(F.length(ed_stem) > 0, _fix_stem(ed_stem))
+             .when(F.length(ing_stem) > 0, _fix_stem(ing_stem))
+             .otherwise(s1))

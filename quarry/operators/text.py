@@ -122,3 +122,27 @@ def embed_ids(id_rows: DataFrame, doc_col: str, vectors: DataFrame, dim: int) ->
         F.array_sort(F.collect_list(F.struct(F.col("__pos"), vec.alias("__v")))).alias("__pairs"))
     return grouped.select(doc_col, F.flatten(F.transform("__pairs", lambda p: p.getField("__v")))
                           .cast("array<float>").alias("features"))
+
+
+def normalize_tokens(docs: DataFrame, doc_col: str, tokens: Column,
+                     lemmas: DataFrame | None = None) -> DataFrame:
+    """(doc, tokens) with every token stemmed and, when a lemma table
+    (word, lemma) is supplied, replaced by the lemma of its stem.
+
+    Stemming is a column expression applied with ``transform`` -- no shuffle.
+    Lemmas are looked up once per distinct stem: tokens are exploded with
+    their positions, joined to the stem -> lemma table, and regrouped per
+    document in their original order (each group is one document's tokens).
+    """
+    from quarry.functions.text import light_stem
+    stemmed = docs.select(doc_col, F.transform(tokens, light_stem).alias("tokens"))
+    if lemmas is None:
+        return stemmed
+    pos = stemmed.select(doc_col, F.posexplode("tokens").alias("__pos", "__stem"))
+    table = lemmas.groupBy(F.col("word").alias("__stem")).agg(F.min("lemma").alias("__lemma"))
+    mapped = pos.join(table, "__stem", "left") \
+                .select(doc_col, "__pos", F.coalesce("__lemma", "__stem").alias("__tok"))
+    grouped = mapped.groupBy(doc_col).agg(F.array_sort(F.collect_list(F.struct("__pos", "__tok"))).alias("__p"))
+    out = stemmed.select(doc_col).join(grouped, doc_col, "left")
+    return out.select(doc_col, F.coalesce(F.transform("__p", lambda p: p.getField("__tok")),
+                                          F.array().cast("array<string>")).alias("tokens"))

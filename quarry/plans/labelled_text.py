@@ -447,3 +447,9 @@ def tweet_text_classifier(spark: SparkSession, tables_dir: str, output_dir: str
     return acc.join(m, how="left").select(
         F.lit(float(best_alpha)).alias("best_alpha"), vocab.alias("vocabulary"),
         "train_accuracy", "test_accuracy", "precision", "recall", "f1")
+
+
+def normalized_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned tokens of each labelled post, reduced to light stems."""
+    t = _tweets(spark, tables_dir)
+    return tx.normalize_tokens(t, "tweet_id", clean_tokens(F.col("tweet")))

@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.functions.text import clean_tokens, word_tokens
 from quarry.plans import labelled_text as lt
@@ -122,3 +123,60 @@ def test_embed_sequence(spark, sf001):
         want = np.concatenate([np.asarray(vec.vector[i], dtype=np.float32) if i in vec.index
                                else np.zeros(50, np.float32) for i in ids.ids[row.tweet_id]])
         assert np.array_equal(np.asarray(row.features, dtype=np.float32), want)
+
+
+def _py_stem(w):
+    import re
+    if w.endswith("sses"):
+        w = w[:-2]
+    elif w.endswith("ies"):
+        w = w[:-2]
+    elif w.endswith("ss"):
+        pass
+    elif w.endswith("s"):
+        w = w[:-1]
+
+    def fix(s):
+        if re.search(r"(at|bl|iz)$", s):
+            return s + "e"
+        if re.search(r"([^aeioulsz])\1$", s):
+            return s[:-1]
+        return s
+    if w.endswith("eed"):
+        return w[:-1] if re.search(r"[aeiou][^aeiou].*eed$", w) else w
+    m = re.match(r"^(.*[aeiou].*)ed$", w)
+    if m:
+        return fix(m.group(1))
+    m = re.match(r"^(.*[aeiou].*)ing$", w)
+    if m:
+        return fix(m.group(1))
+    return w
+
+
+def test_light_stem_examples(spark):
+    from quarry.functions.text import light_stem
+    # Made-up word list covering each rule.
+    words = ["caresses", "ponies", "caress", "cats", "feed", "agreed", "plastered", "bled",
+             "motoring", "sing", "conflated", "troubled", "sized", "hopping", "falling", "hissing"]
+    df = spark.createDataFrame([(w,) for w in words], "w string")
+    got = [r[0] for r in df.select(light_stem(F.col("w"))).collect()]
+    assert got == ["caress", "poni", "caress", "cat", "feed", "agree", "plaster", "bled",
+                   "motor", "sing", "conflate", "trouble", "size", "hop", "fall", "hiss"]
+    assert got == [_py_stem(w) for w in words]
+
+
+def test_normalized_tokens_match_python(spark, sf001):
+    got = {r.tweet_id: r.tokens for r in lt.normalized_tokens(spark, sf001).collect()}
+    clean = {r.tweet_id: r.tokens for r in lt.clean_text(spark, sf001).collect()}
+    assert got.keys() == clean.keys()
+    for k, toks in clean.items():
+        assert got[k] == [_py_stem(w) for w in toks]
+
+
+def test_lemma_table_keeps_order(spark):
+    from quarry.operators.text import normalize_tokens
+    # Made-up documents and lemma table.
+    docs = spark.createDataFrame([(1, ["mice", "running", "cats"]), (2, [])], "d long, toks array<string>")
+    lemmas = spark.createDataFrame([("mice", "mouse"), ("run", "run")], "word string, lemma string")
+    got = {r.d: r.tokens for r in normalize_tokens(docs, "d", F.col("toks"), lemmas).collect()}
+    assert got == {1: ["mouse", "run", "cat"], 2: []}
