@@ -345,12 +345,12 @@ def level_dictionary(df: DataFrame, nominal: list[str]) -> DataFrame:
     levels = long.groupBy("__pos", "feature", "level").agg(
         F.max((F.col("side") == "train").cast("int")).cast("boolean").alias("in_train"),
         F.max((F.col("side") == "test").cast("int")).cast("boolean").alias("in_test"))
-    order = Window.orderBy("__pos", "level")
-    return levels.select("feature", "level",
-                         F.concat(F.col("feature"), F.lit("__"), F.col("level")).alias("column_name"),
-                         (F.row_number().over(order) - 1).cast("int").alias("column_index"),
-                         F.coalesce("in_train", F.lit(False)).alias("in_train"),
-                         F.coalesce("in_test", F.lit(False)).alias("in_test"))
+    numbered = ranking.row_numbers(levels, [F.col("__pos"), F.col("level")], "__idx")
+    return numbered.select("feature", "level",
+                           F.concat(F.col("feature"), F.lit("__"), F.col("level")).alias("column_name"),
+                           F.col("__idx").cast("int").alias("column_index"),
+                           F.coalesce("in_train", F.lit(False)).alias("in_train"),
+                           F.coalesce("in_test", F.lit(False)).alias("in_test"))
 
 
 def one_hot_aligned(spark: SparkSession, tables_dir: str) -> DataFrame:
