@@ -8,7 +8,6 @@ shuffle) is left to adaptive execution, which sees its real size.
 
 from __future__ import annotations
 
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
