@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
@@ -20,14 +19,10 @@ from quarry.llm.storage import written
 # probability 2e-5, a pair at 0.85 with 2e-10.
 PERMUTATIONS = 100
 BAND_VALUES = 5
-# Two bits of each signature value make a sketch.  Pairs at the threshold
-# differ in an eighth of the bits; this margin is four standard deviations.
-SKETCH_BITS = 2
-SKETCH_MARGIN = 4.0
 # Shingles hashed at once, which bounds the memory of very long texts.
 _CHUNK = 4096
 
-_SETS = "row_id long, n_shingles long, set_key binary, bands array<long>, sketch array<long>"
+_SETS = "row_id long, n_shingles long, set_key binary, bands array<long>"
 
 
 def min_max_signature(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
@@ -53,13 +48,6 @@ def _bands(signature: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def _sketch(signature: np.ndarray) -> np.ndarray:
-    low_bits = mixed(signature) >> np.uint64(64 - SKETCH_BITS)
-    bits = (low_bits[:, None] >> np.arange(SKETCH_BITS, dtype=np.uint64)) & np.uint64(1)
-    packed = np.packbits(bits.astype(np.uint8).ravel())
-    return np.pad(packed, (0, -len(packed) % 8)).view(np.int64)
-
-
 def _lists(arrays: list[np.ndarray | None]) -> pa.Array:
     offsets = np.cumsum([0] + [0 if a is None else len(a) for a in arrays])
     flat = np.concatenate([a for a in arrays if a is not None] or [np.empty(0, np.int64)])
@@ -69,22 +57,19 @@ def _lists(arrays: list[np.ndarray | None]) -> pa.Array:
 def _signed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes, factors = WordHashes(), _factors()
     for batch in batches:
-        sizes, keys, bands, sketches = [], [], [], []
+        sizes, keys, bands = [], [], []
         for text in batch.column(1):
             shingles = shingle_set(text.as_py(), hashes)
             sizes.append(len(shingles))
             if len(shingles):
-                signature = min_max_signature(shingles, factors)
                 keys.append(blake2b(shingles.tobytes(), digest_size=16).digest())
-                bands.append(_bands(signature))
-                sketches.append(_sketch(signature))
+                bands.append(_bands(min_max_signature(shingles, factors)))
             else:
                 keys.append(None)
                 bands.append(None)
-                sketches.append(None)
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), _lists(bands),
-             _lists(sketches)], ["row_id", "n_shingles", "set_key", "bands", "sketch"])
+            [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), _lists(bands)],
+            ["row_id", "n_shingles", "set_key", "bands"])
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,17 +90,31 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
-def _sketches_agree(left: str, right: str, percent: int) -> Column:
-    """Whether two sketches allow a similarity of ``percent``."""
-    values = 2 * PERMUTATIONS
-    share = (1 - percent / 100) / 2
-    # Variance of the share of differing bits: which values differ, then which of their bits.
-    spread = (share * (1 - 2 * share) / 2 + share / (2 * SKETCH_BITS)) / values
-    most = int(values * SKETCH_BITS * (share + SKETCH_MARGIN * spread ** 0.5))
-    words = -(-values * SKETCH_BITS // 64)
-    differing = reduce(Column.__add__, [
-        F.bit_count(F.col(left)[k].bitwiseXOR(F.col(right)[k])) for k in range(words)])
-    return differing <= most
+def _links_between_groups(grouped: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between members of one bucket that belong to different groups.
+
+    ``grouped`` has ``bucket, id, component``, ``sets`` has ``id, bands,
+    shingles``.  Members of a bucket's largest group are not compared with each
+    other, and two documents only in the first bucket they share.  The join
+    itself confirms a pair on full sets, so no other pair leaves it.
+    """
+    shares = grouped.groupBy("bucket", "component").agg(F.count("*").alias("members"))
+    divided = (shares.groupBy("bucket").agg(F.max(F.struct("members", "component")).alias("largest"),
+                                            F.count("*").alias("groups"))
+               .where("groups > 1").select("bucket", F.col("largest.component").alias("largest")))
+    everyone = written(grouped.join(divided, "bucket").join(sets, "id"), "divided-buckets")
+    others = everyone.where("component <> largest").select(
+        *[F.col(c).alias(f"other_{c}") for c in ("bucket", "id", "component", "bands", "shingles")])
+    n, other_n = F.size("shingles"), F.size("other_shingles")
+    shared = F.size(F.array_intersect("shingles", "other_shingles"))
+    linked = everyone.join(
+        others, (F.col("bucket") == F.col("other_bucket"))
+        & (F.col("component") != F.col("other_component"))
+        & ((F.col("component") == F.col("largest")) | (F.col("id") < F.col("other_id")))
+        & (F.lit(100) * F.least(n, other_n) >= F.lit(percent) * F.greatest(n, other_n))
+        & (F.array_min(F.array_intersect("bands", "other_bands")) == F.col("bucket"))
+        & (F.lit(100 + percent) * shared >= F.lit(percent) * (n + other_n)))
+    return linked.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b"))
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -134,15 +133,15 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     Equal sets are merged first.  In each band bucket every member is then
     compared with one hub, the member that sits in the fullest buckets, so a
     group of near copies costs one comparison per copy and bucket.  Members of
-    one bucket that still belong to different groups are compared directly,
-    after a check of their sketches.  Every link is confirmed on full sets.
+    one bucket that still belong to different groups are compared directly.
+    Every link is confirmed on full sets.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("row_id"), F.col(text_column).alias("text"))
     signed = written(rows.mapInArrow(_signed_sets, _SETS), "signed-sets")
     distinct = written(
         signed.where("row_id is not null and set_key is not null").groupBy("set_key")
         .agg(F.min("row_id").alias("id"), F.first("n_shingles").alias("n_shingles"),
-             F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "distinct-sets")
+             F.first("bands").alias("bands")), "distinct-sets")
 
     banded = distinct.select("id", F.explode("bands").alias("bucket"))
     crowded = banded.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
@@ -161,19 +160,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
 
     grouped = (members.join(connected_components(links), "id", "left")
                .select("bucket", "id", F.coalesce("component", "id").alias("component")))
-    divided = grouped.groupBy("bucket").agg(
-        F.min("component").alias("first"), F.max("component").alias("last")).where("first < last").select("bucket")
-    left = written(grouped.join(divided, "bucket")
-                   .join(distinct.select("id", "n_shingles", "sketch"), "id"), "divided-buckets")
-    right = left.select(*[F.col(c).alias(f"other_{c}") for c in left.columns])
-    smaller, larger = F.least("n_shingles", "other_n_shingles"), F.greatest("n_shingles", "other_n_shingles")
-    across = (left.join(right, (F.col("bucket") == F.col("other_bucket"))
-                        & (F.col("id") < F.col("other_id"))
-                        & (F.col("component") != F.col("other_component"))
-                        & (F.lit(100) * smaller >= F.lit(percent) * larger)
-                        & _sketches_agree("sketch", "other_sketch", percent))
-              .select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct())
-    links = links.unionByName(_confirmed(across, sets, percent))
+    links = links.unionByName(_links_between_groups(
+        grouped, sets.join(distinct.select("id", "bands"), "id"), percent))
 
     components = distinct.select("set_key", "id").join(connected_components(links), "id", "left").select(
         "set_key", F.coalesce("component", "id").alias("component_id"))
