@@ -23,7 +23,7 @@ STANDARD_ERRORS = 4.5
 STEM_BYTES = 5
 FACTORS = 8
 # Labelled documents that the model is fitted on at most, taken by hash.
-TRAINING_ROWS = 40_000
+TRAINING_ROWS = 20_000
 DECISION = 0.3
 
 _STEPS = 3000
@@ -55,7 +55,7 @@ class FactorizationMachine:
 
     def rows(self, documents: list[np.ndarray]) -> np.ndarray:
         """0/1 matrix of the model's terms in each document."""
-        found = np.zeros((len(documents), len(self.terms)), np.float32)
+        found = np.zeros((len(documents), len(self.terms)), bool)
         if len(self.terms):
             for row, terms in zip(found, documents):
                 places = np.searchsorted(self.terms, terms)
@@ -69,7 +69,7 @@ class FactorizationMachine:
         return self.bias + rows @ self.weights + pairs
 
     def scores(self, documents: list[np.ndarray]) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.margins(self.rows(documents)), -30, 30).astype(float)))
+        return 1 / (1 + np.exp(-np.clip(self.margins(self.rows(documents).astype(np.float32)), -30, 30).astype(float)))
 
     def fit(self, rows: np.ndarray, labels: np.ndarray) -> None:
         """Logistic loss with Adam steps over shuffled batches."""
@@ -138,11 +138,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     model.terms = np.sort(np.array([r.term for r in chosen.select("term").collect()], np.int32))
     picked = F.array_intersect("terms", F.array(*[F.lit(int(t)) for t in model.terms]).cast("array<int>"))
     sample = (examples.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
-              .select("label", picked.alias("terms")).collect())
+              .select("label", picked.alias("terms")).toArrow())
     model.weights = np.zeros(len(model.terms), np.float32)
     model.factors = np.random.default_rng(0).normal(0, 0.01, (len(model.terms), FACTORS)).astype(np.float32)
-    rows = model.rows([np.array(r.terms, np.int32) for r in sample]).astype(bool)
-    model.fit(rows, np.array([r.label for r in sample], np.float32))
+    rows = model.rows([terms.values.to_numpy() for terms in sample["terms"]])
+    model.fit(rows, sample["label"].to_numpy().astype(np.float32))
     return model
 
 
