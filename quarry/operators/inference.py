@@ -123,7 +123,6 @@ def normality_test(df: DataFrame, group_cols: Sequence[str], x: str) -> DataFram
     w2 = -1 + F.sqrt(2 * (beta2 - 1))
     delta = 1 / F.sqrt(0.5 * F.log(w2))
     alpha = F.sqrt(2.0 / (w2 - 1))
-    y = F.when(y == 0, F.lit(1.0)).otherwise(y)
     z1 = delta * F.log(y / alpha + F.sqrt((y / alpha) ** 2 + 1))
     # kurtosis transform
     e = 3.0 * (n - 1) / (n + 1)
@@ -181,7 +180,7 @@ def gaussian_kde(df: DataFrame, x: str, points: int = 100) -> DataFrame:
     step = F.when(F.lit(points) > 1, (hi - lo) / F.lit(points - 1)).otherwise(F.lit(0.0))
     grid = counted.select("__x", "__w", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("grid_index"))
     point = lo + F.col("grid_index") * step
-    kern = F.exp(-((point - F.col("__x")) ** 2) / (2 * h * h)) * F.col("__w")
+    kern = F.exp(-((point - F.col("__x")) ** 2) / F.nullif(2 * h * h, F.lit(0.0))) * F.col("__w")
     dens = grid.groupBy("grid_index").agg(F.sum(kern).alias("__k"))
     valid = h.isNotNull() & (h > 0)
     return dens.select(F.col("grid_index").cast("int"), point.alias("point"),

@@ -1,21 +1,10 @@
-"""Exact quantiles with bounded memory per task.
+"""Exact quantiles from a distributed sort of distinct values.
 
-``percentile`` merges every distinct value of a group in one task, which does
-not hold for a group with billions of distinct values.  Here an exact order
-statistic is found in one of two ways, chosen from the group sizes:
-
-* direct (groups up to ``EXACT_GROUP_LIMIT`` rows): Spark's exact
-  ``percentile``, whose per-group buffer is then bounded by that size;
-* sketch and window (groups up to ``WINDOW_GROUP_LIMIT`` rows): per group, the
-  count n and a quantile sketch (``percentile_approx``) at a grid of
-  probabilities, whose rank error is at most n / accuracy; for each target
-  rank k, grid values bracketing ranks k and k + 1 give a value window
-  [lo, hi]; one aggregate counts the values below lo and collects only the
-  values inside the window, about (2 / grid + 4 / accuracy) * n values.  The
-  k-th value is the (k - below)-th of the sorted window.
-* distributed sort (larger groups): rows are sorted by (group, value) with
-  range partitioning, numbered exactly (``row_numbers``), and the rows at the
-  target ranks are picked by an equi-join with the small target table.
+Rows are first reduced to (group, value, count), so a value that fills most of
+a column is one row.  These rows are range-sorted; running counts within each
+sorted partition, shifted by the counts of the partitions before it, give the
+ranks that a value covers.  No task holds more than its range of distinct
+values, and the method is the same at every size.
 
 Quantiles are linearly interpolated at position p * (n - 1) (0-based), like
 ``percentile``.
@@ -25,95 +14,43 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-GRID = 1000
-ACCURACY = 1000000
-# largest group handled by the exact in-memory percentile
-EXACT_GROUP_LIMIT = 1_000_000
-# largest group handled by sketch windows: a window then holds at most ~2M values
-WINDOW_GROUP_LIMIT = 1_000_000_000
+from quarry.session import cut_lineage
 
 
-def quantile_table(df: DataFrame, group_cols: Sequence[str], x: str, probs: Sequence[float],
-                   grid: int = GRID, accuracy: int = ACCURACY) -> DataFrame:
+def quantile_table(df: DataFrame, group_cols: Sequence[str], x: str, probs: Sequence[float]) -> DataFrame:
     """One row per (group, p): ``value`` = the exact p quantile of non-null x."""
     groups = list(group_cols)
-    base = df.select(*groups, F.col(x).cast("double").alias("__v")).filter(F.col("__v").isNotNull())
-    largest = base.groupBy(*groups).agg(F.count(F.lit(1)).alias("__n")).select(F.max("__n")).first()[0] or 0
-    if largest <= EXACT_GROUP_LIMIT:
-        probs_arr = F.lit([float(q) for q in probs])
-        per = base.groupBy(*groups).agg(F.percentile("__v", probs_arr).alias("__q"))
-        return per.select(*groups, F.inline(F.arrays_zip(probs_arr.alias("p"), F.col("__q").alias("value"))))
-    grid_probs = F.lit([i / grid for i in range(grid + 1)])
-    sketch = base.groupBy(*groups).agg(
-        F.count(F.lit(1)).alias("__n"),
-        F.percentile_approx("__v", grid_probs, accuracy).alias("__g"))
-    p = F.explode(F.array(*[F.lit(float(q)) for q in probs])).alias("p")
-    targets = sketch.select(*groups, "__n", "__g", p)
-    pos = F.col("p") * (F.col("__n") - 1)
-    k = F.floor(pos).cast("bigint")
-    margin = F.lit(2.0 / accuracy)
-    lo_idx = F.greatest(F.floor((k / F.col("__n") - margin) * grid), F.lit(0)).cast("int") + 1
-    hi_idx = F.least(F.ceil(((k + 2) / F.col("__n") + margin) * grid), F.lit(grid)).cast("int") + 1
-    targets = targets.select(*groups, "p", "__n", k.alias("__k"), (pos - k).alias("__frac"),
-                             F.element_at("__g", lo_idx).alias("__lo"),
-                             F.element_at("__g", hi_idx).alias("__hi"))
-    # the lowest window starts at the minimum and the highest ends at the maximum
-    targets = targets.withColumn("__lo", F.when(F.col("__k") == 0, F.lit(None)).otherwise(F.col("__lo"))) \
-                     .withColumn("__hi", F.when(F.col("__k") + 1 >= F.col("__n"), F.lit(None))
-                                 .otherwise(F.col("__hi")))
-    if not groups:
-        base, targets = base.withColumn("__one", F.lit(1)), targets.withColumn("__one", F.lit(1))
-    keys = groups or ["__one"]
-    if largest > WINDOW_GROUP_LIMIT:
-        return _by_sort(base, targets, keys).select(*groups, "p", "value")
-    # one row per (group, p): bounded by groups x probabilities
-    joined = _null_safe_join(base, targets, keys)
-    below = F.col("__lo").isNotNull() & (F.col("__v") < F.col("__lo"))
-    inside = (F.col("__lo").isNull() | (F.col("__v") >= F.col("__lo"))) & \
-             (F.col("__hi").isNull() | (F.col("__v") <= F.col("__hi")))
-    win = joined.groupBy(*keys, "p", "__k", "__frac").agg(
-        F.count_if(below).alias("__below"),
-        F.array_sort(F.collect_list(F.when(inside, F.col("__v")))).alias("__w"))
-    at = F.col("__k") - F.col("__below") + 1
-    v0 = F.element_at("__w", at.cast("int"))
-    v1 = F.coalesce(F.try_element_at("__w", (at + 1).cast("int")), v0)
-    value = F.when(F.col("__frac") == 0, v0).otherwise(v0 + F.col("__frac") * (v1 - v0))
-    return win.select(*groups, "p", value.alias("value"))
-
-
-def _null_safe_join(rows: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Broadcast join on keys where a null key matches a null key (a null
-    group is a group of its own)."""
-    renamed = small.select(*[F.col(c).alias(f"__t_{c}") for c in keys],
-                           *[c for c in small.columns if c not in keys])
-    cond = None
-    for c in keys:
-        part = F.col(c).eqNullSafe(F.col(f"__t_{c}"))
-        cond = part if cond is None else cond & part
-    return rows.join(F.broadcast(renamed), cond).drop(*[f"__t_{c}" for c in keys])
-
-
-def _by_sort(base: DataFrame, targets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Exact order statistics from a distributed sort with exact row numbers."""
-    from quarry.operators.ranking import row_numbers
-    numbered = row_numbers(base, [*[F.col(c).asc_nulls_first() for c in keys], F.col("__v")], "__rn")
-    first = numbered.groupBy(*keys).agg(F.min("__rn").alias("__first"))
-    ranked = _null_safe_join(numbered, first, keys).withColumn("__r", F.col("__rn") - F.col("__first"))
-    need = targets.select(*keys, "p", "__k", "__frac",
-                          F.explode(F.array(F.col("__k"), F.col("__k") + 1)).alias("__need"))
-    renamed = need.select(*[F.col(c).alias(f"__t_{c}") for c in keys], "p", "__k", "__frac", "__need")
-    cond = F.col("__r") == F.col("__need")
-    for c in keys:
-        cond = cond & F.col(c).eqNullSafe(F.col(f"__t_{c}"))
-    # the target table has two rows per (group, p)
-    picked = ranked.join(F.broadcast(renamed), cond)
-    out = picked.groupBy(*keys, "p", "__k", "__frac").agg(
-        F.max(F.when(F.col("__need") == F.col("__k"), F.col("__v"))).alias("__v0"),
-        F.max(F.when(F.col("__need") == F.col("__k") + 1, F.col("__v"))).alias("__v1"))
-    v1 = F.coalesce(F.col("__v1"), F.col("__v0"))
-    value = F.when(F.col("__frac") == 0, F.col("__v0")) \
-             .otherwise(F.col("__v0") + F.col("__frac") * (v1 - F.col("__v0")))
-    return out.select(*keys, "p", value.alias("value"))
+    counted = (df.select(*groups, F.col(x).cast("double").alias("__v")).filter(F.col("__v").isNotNull())
+               .groupBy(*groups, "__v").agg(F.count(F.lit(1)).alias("__c")))
+    ordered = cut_lineage(counted.orderBy(*groups, "__v").withColumn("__part", F.spark_partition_id()))
+    # One row per group and sorted partition.
+    whole = Window.partitionBy(*groups)
+    earlier = whole.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (ordered.groupBy(*groups, "__part").agg(F.sum("__c").alias("__pc"))
+             .select(*[F.col(g).alias(f"__of_{g}") for g in groups], F.col("__part").alias("__of_part"),
+                     F.coalesce(F.sum("__pc").over(earlier), F.lit(0)).alias("__start"),
+                     F.sum("__pc").over(whole).alias("__n")))
+    same = [F.col("__part") == F.col("__of_part"), *[F.col(g).eqNullSafe(F.col(f"__of_{g}")) for g in groups]]
+    before = Window.partitionBy(*groups, "__part").orderBy("__v").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = ordered.join(parts, same).withColumn(
+        "__first", F.col("__start") + F.coalesce(F.sum("__c").over(before), F.lit(0)))
+    # Each p needs the values at two ranks; a value row answers those it covers.
+    last = F.col("__first") + F.col("__c") - 1
+    wanted = F.lit([float(p) for p in probs])
+
+    def covers(p, step: int):
+        rank = F.least(F.floor(p * (F.col("__n") - 1)) + step, F.col("__n") - 1)
+        return rank.between(F.col("__first"), last)
+
+    hits = ranked.select(*groups, "__v", "__n", "__first", "__c", F.explode(
+        F.filter(wanted, lambda p: covers(p, 0) | covers(p, 1))).alias("p"))
+    ends = hits.groupBy(*groups, "p").agg(
+        F.max("__n").alias("__n"), F.max(F.when(covers(F.col("p"), 0), F.col("__v"))).alias("__low"),
+        F.max(F.when(covers(F.col("p"), 1), F.col("__v"))).alias("__high"))
+    position = F.col("p") * (F.col("__n") - 1)
+    share = position - F.floor(position)
+    return ends.select(*groups, "p", F.when(share == 0, F.col("__low")).otherwise(
+        F.col("__low") + share * (F.col("__high") - F.col("__low"))).alias("value"))

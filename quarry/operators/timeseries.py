@@ -16,10 +16,14 @@ from quarry.functions.calendar import week_ending_sunday
 
 def fixed_bucket_start(ts: Column, width_seconds: int) -> Column:
     """Start of the left-closed bucket of ``width_seconds`` aligned to midnight."""
-    day = F.date_trunc("day", ts)
-    if width_seconds >= 86400 and width_seconds % 86400 == 0 and width_seconds == 86400:
-        return day.cast("timestamp_ntz")
-    sod = F.hour(ts) * 3600 + F.minute(ts) * 60 + F.floor(F.second(ts)).cast("int")
+    # Zone-less throughout: a session's clock changes must not move a bucket.
+    ts = ts.cast("timestamp_ntz")
+    day = ts.cast("date").cast("timestamp_ntz")
+    if width_seconds == 86400:
+        return day
+    time = ts - day
+    sod = (F.date_part(F.lit("HOUR"), time) * 3600 + F.date_part(F.lit("MINUTE"), time) * 60
+           + F.floor(F.date_part(F.lit("SECOND"), time)).cast("int"))
     start = F.floor(sod / F.lit(width_seconds)).cast("int") * F.lit(width_seconds)
     return (day + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), start)).cast("timestamp_ntz")
 

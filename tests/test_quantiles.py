@@ -4,16 +4,8 @@ import pytest
 from quarry.operators.quantiles import quantile_table
 
 
-@pytest.fixture(params=["direct", "window"])
-def path(request, monkeypatch):
-    import quarry.operators.quantiles as q
-    if request.param == "window":
-        monkeypatch.setattr(q, "EXACT_GROUP_LIMIT", 0)
-    return request.param
-
-
 @pytest.mark.parametrize("n", [1, 2, 7, 500])
-def test_matches_numpy_linear(spark, n, path):
+def test_matches_numpy_linear(spark, n):
     # Made-up values with heavy ties, a null group and null values.
     rng = np.random.default_rng(n)
     vals = rng.integers(0, 50, size=n).astype(float)
@@ -30,34 +22,12 @@ def test_matches_numpy_linear(spark, n, path):
             assert got[(g, p)] == pytest.approx(np.quantile(sel, p), abs=1e-12)
 
 
-def test_global_small_grid_forces_windows(spark, monkeypatch):
-    # A coarse sketch grid makes the windows narrow relative to n.
-    import quarry.operators.quantiles as q
-    monkeypatch.setattr(q, "EXACT_GROUP_LIMIT", 0)
+def test_column_of_mostly_zeros(spark):
+    # Made-up values: 95% are zero, and there are no groups.
     rng = np.random.default_rng(7)
-    vals = rng.normal(size=20000)
+    vals = np.where(rng.random(20000) < 0.95, 0.0, rng.normal(size=20000))
     df = spark.createDataFrame([(float(v),) for v in vals], "x double")
     probs = [i / 100 for i in range(1, 100)]
-    got = {r.p: r.value for r in quantile_table(df, [], "x", probs, grid=200, accuracy=10000).collect()}
+    got = {r.p: r.value for r in quantile_table(df, [], "x", probs).collect()}
     for p in probs:
         assert got[p] == pytest.approx(np.quantile(vals, p), abs=1e-12)
-
-
-def test_sort_path_matches_numpy(spark, monkeypatch):
-    # Made-up values; a zero group limit forces the distributed-sort path.
-    import quarry.operators.quantiles as q
-    monkeypatch.setattr(q, "EXACT_GROUP_LIMIT", 0)
-    monkeypatch.setattr(q, "WINDOW_GROUP_LIMIT", 0)
-    rng = np.random.default_rng(3)
-    vals = rng.integers(0, 30, size=300).astype(float)
-    groups = rng.choice(["a", None], size=300)
-    df = spark.createDataFrame([(g, float(v)) for g, v in zip(groups, vals)], "g string, x double")
-    probs = [0.0, 0.1, 0.5, 0.9, 1.0]
-    got = {(r.g, r.p): r.value for r in q.quantile_table(df, ["g"], "x", probs).collect()}
-    for g in ("a", None):
-        sel = np.sort(vals[[x == g for x in groups]])
-        for p in probs:
-            assert got[(g, p)] == pytest.approx(np.quantile(sel, p), abs=1e-12)
-    glob = {r.p: r.value for r in q.quantile_table(df, [], "x", probs).collect()}
-    for p in probs:
-        assert glob[p] == pytest.approx(np.quantile(vals, p), abs=1e-12)
