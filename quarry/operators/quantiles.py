@@ -24,28 +24,28 @@ def quantile_table(df: DataFrame, group_cols: Sequence[str], x: str, probs: Sequ
     """One row per (group, p): ``value`` = the exact p quantile of non-null x."""
     groups = list(group_cols)
     counted = (df.select(*groups, F.col(x).cast("double").alias("__v")).filter(F.col("__v").isNotNull())
-               .groupBy(*groups, "__v").agg(F.count(F.lit(1)).alias("__c")))
+               .groupBy(*groups, "__v").agg(F.count(F.lit(1)).alias("__count")))
     ordered = cut_lineage(counted.orderBy(*groups, "__v").withColumn("__part", F.spark_partition_id()))
     # One row per group and sorted partition.
     whole = Window.partitionBy(*groups)
     earlier = whole.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = (ordered.groupBy(*groups, "__part").agg(F.sum("__c").alias("__pc"))
+    parts = (ordered.groupBy(*groups, "__part").agg(F.sum("__count").alias("__pc"))
              .select(*[F.col(g).alias(f"__of_{g}") for g in groups], F.col("__part").alias("__of_part"),
                      F.coalesce(F.sum("__pc").over(earlier), F.lit(0)).alias("__start"),
                      F.sum("__pc").over(whole).alias("__n")))
     same = [F.col("__part") == F.col("__of_part"), *[F.col(g).eqNullSafe(F.col(f"__of_{g}")) for g in groups]]
     before = Window.partitionBy(*groups, "__part").orderBy("__v").rowsBetween(Window.unboundedPreceding, -1)
     ranked = ordered.join(parts, same).withColumn(
-        "__first", F.col("__start") + F.coalesce(F.sum("__c").over(before), F.lit(0)))
+        "__first", F.col("__start") + F.coalesce(F.sum("__count").over(before), F.lit(0)))
     # Each p needs the values at two ranks; a value row answers those it covers.
-    last = F.col("__first") + F.col("__c") - 1
+    last = F.col("__first") + F.col("__count") - 1
     wanted = F.lit([float(p) for p in probs])
 
     def covers(p, step: int):
         rank = F.least(F.floor(p * (F.col("__n") - 1)) + step, F.col("__n") - 1)
         return rank.between(F.col("__first"), last)
 
-    hits = ranked.select(*groups, "__v", "__n", "__first", "__c", F.explode(
+    hits = ranked.select(*groups, "__v", "__n", "__first", "__count", F.explode(
         F.filter(wanted, lambda p: covers(p, 0) | covers(p, 1))).alias("p"))
     ends = hits.groupBy(*groups, "p").agg(
         F.max("__n").alias("__n"), F.max(F.when(covers(F.col("p"), 0), F.col("__v"))).alias("__low"),
