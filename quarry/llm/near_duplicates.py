@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
-from quarry.llm.shingles import WordHashes, mixed, shingle_set
+from quarry.llm.shingles import mixed, shingle_set
 from quarry.llm.storage import written
 
 # Each permutation gives two signature values, its minimum and its maximum.
@@ -55,11 +55,11 @@ def _lists(arrays: list[np.ndarray | None]) -> pa.Array:
 
 
 def _signed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes, factors = WordHashes(), _factors()
+    factors = _factors()
     for batch in batches:
         sizes, keys, bands = [], [], []
         for text in batch.column(1):
-            shingles = shingle_set(text.as_py(), hashes)
+            shingles = shingle_set(text.as_py())
             sizes.append(len(shingles))
             if len(shingles):
                 keys.append(blake2b(shingles.tobytes(), digest_size=16).digest())
@@ -73,9 +73,8 @@ def _signed_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = WordHashes()
     for batch in batches:
-        sets = [shingle_set(text.as_py(), hashes).view(np.int64) for text in batch.column(1)]
+        sets = [shingle_set(text.as_py()).view(np.int64) for text in batch.column(1)]
         yield pa.RecordBatch.from_arrays([batch.column(0), _lists(sets)], ["id", "shingles"])
 
 

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.shingles import WordHashes
+from quarry.llm.shingles import byte_hashes, byte_table
 from quarry.llm.storage import written
 
 # Buckets that terms are hashed to, and how many of them the model looks at at
@@ -30,17 +30,20 @@ _STEPS = 3000
 _BATCH = 256
 _RATE = 0.05
 _DECAY = 1e-5
-_PUNCTUATION = bytes(c for c in range(33, 128) if not chr(c).isalnum())
-_TO_BLANK = bytes.maketrans(_PUNCTUATION, b" " * len(_PUNCTUATION))
+_BETWEEN_WORDS = byte_table(bytes(c for c in range(128) if not chr(c).isalnum()))
+_STEM_MARK = np.uint64(0x5851F42D4C957F2D)
 
 
-def hashed_terms(text: str | None, hashes: WordHashes) -> np.ndarray:
+def hashed_terms(text: str | None) -> np.ndarray:
     """Sorted distinct buckets of a text's words and their beginnings, without
     case and punctuation."""
-    words = set((text or "").lower().encode().translate(_TO_BLANK).split())
-    words |= {word[:STEM_BYTES] + b"*" for word in words if len(word) > STEM_BYTES}
-    values = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-    return np.unique(values >> np.uint64(64 - TERM_BITS)).astype(np.int32)
+    values, places, starts = byte_hashes((text or "").lower().encode(), _BETWEEN_WORDS)
+    if not len(starts):
+        return np.empty(0, np.int32)
+    long = np.diff(starts, append=len(values)) > STEM_BYTES
+    stems = np.add.reduceat(np.where(places < STEM_BYTES, values, np.uint64(0)), starts)[long] + _STEM_MARK
+    terms = np.concatenate([np.add.reduceat(values, starts), stems])
+    return np.unique((terms >> np.uint64(64 - TERM_BITS)).astype(np.int32))
 
 
 @dataclass
@@ -97,9 +100,8 @@ class FactorizationMachine:
 
 
 def _term_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes = WordHashes()
     for batch in batches:
-        terms = [hashed_terms(text.as_py(), hashes) for text in batch.column(1)]
+        terms = [hashed_terms(text.as_py()) for text in batch.column(1)]
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(terms, pa.list_(pa.int32()))], ["doc_id", "terms"])
 
@@ -148,11 +150,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
 
 def _scored(model: FactorizationMachine, column: int) -> Callable:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             for start in range(0, batch.num_rows, _BATCH):
                 part = batch.slice(start, _BATCH)
-                scores = model.scores([hashed_terms(text.as_py(), hashes) for text in part.column(column)])
+                scores = model.scores([hashed_terms(text.as_py()) for text in part.column(column)])
                 yield part, scores
     return score
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from quarry.llm import (chat, components, decontamination, embedding_links, main_text, mixing, near_duplicates,
-                        personal_data, quality_rules, token_shards, toxicity)
+                        personal_data, quality_rules, shingles, token_shards, toxicity)
 
 DOCS = "doc_id long, text string, source string, bucket string"
 
@@ -199,3 +199,10 @@ def test_token_sequences_round_trip(spark, scratch_dir):
     shards = token_shards.write_shards(sequences, f"{scratch_dir}/shards", per_shard=10).orderBy("shard").collect()
     written = b"".join(open(s.path, "rb").read() for s in shards)
     assert written == b"".join(r.tokens for r in sorted(found, key=lambda r: r.slot))
+
+
+def test_word_hashes_follow_the_words():
+    same, other = shingles.word_hashes("one\ttwo  One"), shingles.word_hashes(" two eno one\n")
+    assert same[0] == same[2] == other[2] and same[1] == other[0]
+    assert len({*same.tolist(), *other.tolist()}) == 3
+    assert len(shingles.word_hashes(" \n")) == 0 and len(shingles.shingle_set(None)) == 0
