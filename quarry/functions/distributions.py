@@ -1,10 +1,9 @@
-"""Distribution functions for statistics that are already reduced to one row
-per group.
+"""Distribution functions that Spark SQL lacks.
 
-Spark SQL has no ``erf``, Student t or incomplete beta, so these are plain
-Python on scalars (standard library ``math``) wrapped in Arrow-batched pandas
-UDFs.  They only ever see aggregated rows -- one per group or per model term --
-never the raw table.
+The normal tail is a column expression, fit for every row of a table.  Student t
+and quantiles are plain Python on scalars (standard library ``math``) wrapped in
+Arrow-batched pandas UDFs, for statistics already reduced to one row per group or
+per model term.
 """
 
 from __future__ import annotations
@@ -13,10 +12,15 @@ import math
 from statistics import NormalDist
 
 import pandas as pd
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _STD_NORMAL = NormalDist()
+# Terms of the expansions of the normal tail, and where the second takes over:
+# both are exact to about 1e-13 there.
+_TAIL_TERMS = 44
+_TAIL_START = 3.0
 
 
 def normal_cdf(z: float) -> float:
@@ -139,14 +143,18 @@ def t_two_sided_p_udf(t: pd.Series, df: pd.Series) -> pd.Series:
     return _nullable(t_two_sided_p)(t, df)
 
 
-@F.pandas_udf(T.DoubleType())
-def normal_cdf_udf(z: pd.Series) -> pd.Series:
-    return _nullable(normal_cdf)(z)
-
-
-@F.pandas_udf(T.DoubleType())
-def normal_sf_udf(z: pd.Series) -> pd.Series:
-    return _nullable(normal_sf)(z)
+def normal_upper_tail(z: Column) -> Column:
+    """P(Z >= z) as a column expression, with full relative accuracy in both
+    tails: the power series of the distribution function near 0, and the
+    continued fraction of the tail beyond."""
+    x = F.abs(z)
+    series, fraction = F.lit(1.0), x + 1
+    for k in range(_TAIL_TERMS, 0, -1):
+        series = 1 + series * x * x / (2 * k + 1)
+        fraction = x + k / fraction
+    density = F.exp(-x * x / 2) / math.sqrt(2 * math.pi)
+    tail = F.when(x < _TAIL_START, 0.5 - density * x * series).otherwise(density / fraction)
+    return F.when(z < 0, 1 - tail).otherwise(tail)
 
 
 @F.pandas_udf(T.DoubleType())

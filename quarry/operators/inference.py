@@ -6,14 +6,14 @@ one-row-per-group tables, and distribution functions that Spark SQL lacks
 (Student t, normal quantiles) are Arrow-batched helpers applied to the same
 small tables.
 
-Bootstrap resampling uses Poisson(1) weights on block summaries: rows are
-hashed into a fixed number of blocks per group, each block is reduced to
-(count, sum, sum of squares), and every replicate draws one weight per block.
-The work is groups x blocks x replicates, independent of the number of rows,
-and every row contributes through its block; each task draws one chunk of
-replicates with a seeded generator.  With rows assigned to blocks at
-random, the resampled mean keeps the variance and skewness of the row-level
-bootstrap to leading order.
+Bootstrap resampling works on block summaries: the rows of a group are dealt
+in random order over a fixed number of blocks of equal size, each block is
+reduced to (count, sum, sum of squares), and every replicate draws as many
+blocks as there are, with replacement.  A group with no more rows than blocks
+has one row in each, which is the plain bootstrap.  The work is groups x blocks
+x replicates, independent of the number of rows, and every row contributes
+through its block; each task draws one chunk of replicates with a seeded
+generator.
 """
 
 from __future__ import annotations
@@ -27,8 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.functions.distributions import (normal_cdf_udf, normal_sf_udf, t_quantile_udf,
-                                            t_two_sided_p_udf)
+from quarry.functions.distributions import normal_upper_tail, t_quantile_udf, t_two_sided_p_udf
+from quarry.operators.ranking import seeded_rank
 
 
 def moments(df: DataFrame, group_cols: Sequence[str], x: str) -> DataFrame:
@@ -159,8 +159,8 @@ def zscores(df: DataFrame, key_cols: Sequence[str], x: str) -> DataFrame:
     sd = stats.getField("s")
     z = F.when(sd.isNotNull() & (sd != 0), (F.col(x) - stats.getField("m")) / sd)
     out = base.select(*key_cols, z.alias("z"))
-    return out.select(*key_cols, "z", normal_cdf_udf(F.col("z")).alias("lower"),
-                      normal_sf_udf(F.col("z")).alias("upper"))
+    return out.select(*key_cols, "z", normal_upper_tail(-F.col("z")).alias("lower"),
+                      normal_upper_tail(F.col("z")).alias("upper"))
 
 
 def gaussian_kde(df: DataFrame, x: str, points: int = 100) -> DataFrame:
@@ -192,22 +192,25 @@ def gaussian_kde(df: DataFrame, x: str, points: int = 100) -> DataFrame:
 
 def block_summaries(df: DataFrame, group_cols: Sequence[str], key_col: str, x: str,
                     blocks: int, seed: int) -> DataFrame:
-    """Rows hashed into ``blocks`` blocks per group and reduced to
-    (count, sum, sum of squares)."""
-    v = F.col(x).cast("double")
-    block = F.pmod(F.xxhash64(F.lit(seed), F.col(key_col)), F.lit(blocks)).cast("int")
-    return df.filter(v.isNotNull()).groupBy(*group_cols, block.alias("block")).agg(
-        F.count(v).cast("double").alias("bn"), F.sum(v).alias("bs"), F.sum(v * v).alias("bq"))
-
-
-def poisson_bootstrap(summaries: DataFrame, group_cols: Sequence[str], replicates: int,
-                      seed: int, chunk: int = 250) -> DataFrame:
-    """Per (group, replicate): weighted n, sum and sum of squares.
+    """Each group's rows dealt over ``blocks`` blocks, whose sizes differ by one
+    at most, and reduced to (count, sum, sum of squares)."""
+    rows = df.filter(F.col(x).isNotNull()).select(
+        *group_cols, F.col(x).cast("double").alias("__v"),
+        F.concat_ws(":", F.col(key_col), F.col(x)).alias("__key"))
+    v = F.col("__v")
+    # A struct of the group's columns is a key even where one of them is null.
+    return seeded_rank(rows.withColumn("__group", F.struct(*group_cols)), "__key", seed, ["__group"]) \
+        .groupBy(*group_cols, (F.col("rank0") % blocks).cast("int").alias("block")).agg(
+            F.count(v).cast("double").alias("bn"), F.sum(v).alias("bs"), F.sum(v * v).alias("bq"))
+
+
+def block_bootstrap(summaries: DataFrame, group_cols: Sequence[str], replicates: int,
+                    seed: int, chunk: int = 500) -> DataFrame:
+    """Per (group, replicate): n, sum and sum of squares of the drawn blocks.
 
     Each group's block summaries (at most the block count) travel as arrays
-    with every chunk of replicates; a task draws the chunk's Poisson(1)
-    weights with a generator seeded by (seed, group, chunk) and forms the
-    weighted sums as one matrix product.  Chunks are independent tasks, so
+    with every chunk of replicates; a task draws the chunk's blocks with a
+    generator seeded by (seed, group, chunk).  Chunks are independent tasks, so
     replicates spread over the cluster and the result does not depend on
     partitioning.
     """
@@ -225,23 +228,19 @@ def poisson_bootstrap(summaries: DataFrame, group_cols: Sequence[str], replicate
 
     def draw(batches):
         for pdf in batches:
-            frames = []
             for row in pdf.to_dict("records"):
-                blocks = row["q_blocks"]
-                stats = np.array([[b["bn"], b["bs"], b["bq"]] for b in blocks], dtype=float)
-                first = int(row["q_chunk"]) * chunk
+                stats = np.array([[b["bn"], b["bs"], b["bq"]] for b in row["q_blocks"]], dtype=float)
+                size, first = len(stats), int(row["q_chunk"]) * chunk
                 count = min(chunk, replicates - first)
                 g = int(row["q_gkey"])
                 rng = np.random.default_rng([seed, g & 0xFFFFFFFF, (g >> 32) & 0xFFFFFFFF,
                                              int(row["q_chunk"])])
-                weights = rng.poisson(1.0, size=(count, len(blocks)))
-                sums = weights @ stats if len(blocks) else np.zeros((count, 3))
-                cols = {c: [row[c]] * count for c in groups}
-                cols.update({"replicate": np.arange(first, first + count, dtype=np.int32),
-                             "rn": sums[:, 0], "rs": sums[:, 1], "rq": sums[:, 2]})
-                frames.append(pd.DataFrame(cols))
-            if frames:
-                yield pd.concat(frames, ignore_index=True)
+                drawn = rng.integers(0, size, (count, size)) + size * np.arange(count)[:, None]
+                sums = np.bincount(drawn.ravel(), minlength=count * size).reshape(count, size) @ stats
+                yield pd.DataFrame({
+                    **{c: [row[c]] * count for c in groups},
+                    "replicate": np.arange(first, first + count, dtype=np.int32),
+                    "rn": sums[:, 0], "rs": sums[:, 1], "rq": sums[:, 2]})
 
     return tasks.mapInPandas(draw, out_schema)
 

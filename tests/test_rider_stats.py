@@ -2,8 +2,10 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.functions import distributions as dist
+from quarry.operators import inference
 from quarry.plans import rider_stats as rs
 from tests.oracle_check import assert_same, duck_rows
 
@@ -50,7 +52,14 @@ def test_zscore_tail(spark, sf001):
     merged = got.merge(x.assign(zz=z), on="rider_id")
     assert np.allclose(merged.z, merged.zz)
     assert np.allclose(merged.lower + merged.upper, 1.0)
-    assert all(math.isclose(u, dist.normal_sf(zz), rel_tol=1e-12) for u, zz in zip(merged.upper, merged.zz))
+    assert all(math.isclose(u, dist.normal_sf(zz), rel_tol=1e-11) for u, zz in zip(merged.upper, merged.zz))
+
+
+def test_normal_tail_keeps_relative_accuracy(spark):
+    z = [k / 8 for k in range(-80, 161)]
+    got = spark.createDataFrame([(v,) for v in z], "z double").select(
+        "z", dist.normal_upper_tail(F.col("z")).alias("tail")).collect()
+    assert all(math.isclose(r.tail, dist.normal_sf(r.z), rel_tol=1e-11) for r in got)
 
 
 def test_mean_interval_and_ttests(spark, sf001):
@@ -134,3 +143,21 @@ def test_bootstrap_mean_test_and_sd_difference(spark, sf001):
     assert 0 <= t.p <= 1 and t.sided == "two"
     d = rs.bootstrap_sd_difference(spark, sf001).first()
     assert d.lower < d.estimate < d.upper
+
+
+@pytest.mark.parametrize("rows", [10, 20_000])
+def test_block_bootstrap_matches_resampled_rows(spark, rows):
+    random = np.random.default_rng(3)
+    x = random.gamma(2.0, 3.0, rows)
+    df = spark.createDataFrame([(None, i, float(v)) for i, v in enumerate(x)], "g string, k long, x double")
+    sums = inference.block_summaries(df, ["g"], "k", "x", 4000, 1)
+    reps = inference.block_bootstrap(sums, ["g"], 40000, 1).select(
+        "rn", inference.replicate_mean().alias("mean"), inference.replicate_sd_pop().alias("sd")).toPandas()
+    drawn = np.concatenate([x[random.integers(0, rows, (500, rows))] for _ in range(8)]) if rows > 1000 \
+        else x[random.integers(0, rows, (200_000, rows))]
+    assert len(reps) == 40000 and (reps.rn == rows).all()
+    for name, plain in (("mean", drawn.mean(axis=1)), ("sd", drawn.std(axis=1))):
+        # 4,000 plain replicates leave an error of their own in the large group
+        within = 0.1 if rows <= 1000 else 0.15
+        for p in (0.025, 0.05, 0.975):
+            assert abs(reps[name].quantile(p) - np.quantile(plain, p)) < within * plain.std()
