@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import md5_uniform
+from quarry.operators import social as so
 from quarry.operators.sentiment_model import SentimentModel
 from quarry.plans import social
-from quarry.session import scratch_path
+from quarry.session import cut_lineage, scratch_path
 from quarry.sources.tables import Tables
 
 SEED = 42
@@ -68,29 +69,33 @@ def sentiment_model_roundtrip(spark: SparkSession, tables_dir: str,
 
 
 def model_scored_posts(spark: SparkSession, tables_dir: str, model: SentimentModel | None = None) -> DataFrame:
-    """Lexicon-scored posts plus the model class of each post."""
-    s = social.scored_posts(spark, tables_dir)
+    """Each post's day, author, profile and mood, by the lexicon and by the model.
+
+    Both scorers join their results back to the posts, so the parsed posts are
+    checkpointed first and the message log is parsed once.
+    """
+    posts = cut_lineage(social.posts(spark, tables_dir).select(
+        F.struct("id", "friend_of").alias("post"), "sent_by", so.post_day(F.col("date")).alias("day"), "full_text"))
+    lexicon = so.lexicon_scores(posts, Tables(spark, tables_dir).sentiment_lexicon, ["post"])
     m = model or train_sentiment_model(spark, tables_dir)
-    keyed = s.withColumn("__k", F.struct("id", "friend_of"))
-    scored = m.transform(keyed.select("__k", "full_text"), "__k", "full_text") \
-              .select("__k", F.col("prediction").alias("model_sentiment"))
-    return keyed.join(scored, "__k").drop("__k")
+    classes = m.transform(posts.select("post", "full_text"), "post", "full_text") \
+               .select("post", F.col("prediction").alias("model_sentiment"))
+    return lexicon.join(classes, "post").select("post.id", "post.friend_of", "sent_by", "day",
+                                                "lex_sentiment", "model_sentiment")
 
 
 def sentiment_contagion_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per profile and day: friends' mean moods (each friend weighs the same)
     beside the profile's own moods, by the trained model and by the lexicon."""
-    s = model_scored_posts(spark, tables_dir).filter(
-        F.col("day").isNotNull() & F.col("sent_by").isNotNull() & F.col("friend_of").isNotNull())
-    friends = s.filter(F.col("sent_by") != F.col("friend_of")) \
+    authors = model_scored_posts(spark, tables_dir).filter(
+        F.col("day").isNotNull() & F.col("sent_by").isNotNull() & F.col("friend_of").isNotNull()) \
         .groupBy("day", "friend_of", "sent_by").agg(
-            F.count(F.lit(1)).alias("__n"), F.avg("model_sentiment").alias("__s"),
-            F.avg("lex_sentiment").alias("__l")) \
-        .groupBy("day", "friend_of").agg(F.sum("__n").alias("total"), F.avg("__s").alias("sent_avg"),
-                                         F.avg("__l").alias("lex_avg"))
-    own = s.filter(F.col("sent_by") == F.col("friend_of")).groupBy("day", "friend_of").agg(
-        F.count(F.lit(1)).alias("p_total"), F.avg("model_sentiment").alias("p_sent_avg"),
-        F.avg("lex_sentiment").alias("p_lex_avg"))
-    return friends.join(own, ["day", "friend_of"]).select(
-        F.col("day").alias("date"), F.col("friend_of").alias("profilename"), "total", "p_total",
-        "sent_avg", "p_sent_avg", "lex_avg", "p_lex_avg")
+            F.count(F.lit(1)).alias("posts"), F.avg("model_sentiment").alias("model"),
+            F.avg("lex_sentiment").alias("lexicon"))
+    own = F.col("sent_by") == F.col("friend_of")
+    # The profile itself is one author, so its average over authors is its own.
+    return authors.groupBy(F.col("day").alias("date"), F.col("friend_of").alias("profilename")).agg(
+        F.sum(F.when(~own, F.col("posts"))).alias("total"), F.sum(F.when(own, F.col("posts"))).alias("p_total"),
+        F.avg(F.when(~own, F.col("model"))).alias("sent_avg"), F.avg(F.when(own, F.col("model"))).alias("p_sent_avg"),
+        F.avg(F.when(~own, F.col("lexicon"))).alias("lex_avg"), F.avg(F.when(own, F.col("lexicon"))).alias("p_lex_avg")) \
+        .filter(F.col("total").isNotNull() & F.col("p_total").isNotNull())
