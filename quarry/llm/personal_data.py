@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +23,8 @@ DISCLOSURE = 0.9
 LEAST_SURROUNDINGS = 3
 # Distinct terms that a task counts before it hands the counts on.
 _HELD_TERMS = 500_000
+# Slots of the tables by which tasks pass over most values that are not sought.
+_SLOTS = 1 << 22
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -35,8 +36,8 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _TERM = re.compile(r"[^\x00-/:-@\[-`{-\x7f]+")
 _LONGEST_PART = 4
 
-_FOUND = ("part int, row long, doc_id long, text_key long, spans array<struct<start: int, kind: int, end: int>>, "
-          "near array<struct<entity: long, term: long, surrounding: long, start: int, end: int>>")
+_FOUND = ("doc_id long, text_key long, spans array<struct<start: int, kind: int, end: int>>, "
+          "near array<struct<entity: long, term: long, surrounding: long>>")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -88,16 +89,14 @@ def _neighbours(text: str, spans: list[tuple[int, int, int]], hashes: WordHashes
             cut = match.start() == low > 0 or match.end() == high
             if not inside and not cut:
                 term = np.uint64(hashes[match[0].lower().encode()]).astype(np.int64)
-                found.append({"entity": int(entity), "term": int(term), "surrounding": int(surrounding),
-                              "start": match.start(), "end": match.end()})
+                found.append({"entity": int(entity), "term": int(term), "surrounding": int(surrounding)})
     return found
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hashes, part, row = WordHashes(), TaskContext.get().partitionId(), 0
+    hashes = WordHashes()
     span = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
-    near = pa.list_(pa.struct([("entity", pa.int64()), ("term", pa.int64()), ("surrounding", pa.int64()),
-                               ("start", pa.int32()), ("end", pa.int32())]))
+    near = pa.list_(pa.struct([("entity", pa.int64()), ("term", pa.int64()), ("surrounding", pa.int64())]))
     for batch in batches:
         spans, terms = [], []
         for text in batch.column(1):
@@ -105,12 +104,9 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             own = base_spans(text)
             spans.append([{"start": s, "kind": k, "end": e} for s, k, e in own])
             terms.append(_neighbours(text, own, hashes))
-        count = batch.num_rows
         yield pa.RecordBatch.from_arrays(
-            [pa.array([part] * count, pa.int32()), pa.array(range(row, row + count), pa.int64()), batch.column(0),
-             batch.column(2), pa.array(spans, span), pa.array(terms, near)],
-            ["part", "row", "doc_id", "text_key", "spans", "near"])
-        row += count
+            [batch.column(0), batch.column(2), pa.array(spans, span), pa.array(terms, near)],
+            ["doc_id", "text_key", "spans", "near"])
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,6 +154,46 @@ def disclosing_terms(found: DataFrame, texts: DataFrame) -> DataFrame:
             .where((information > 0) & (shared >= DISCLOSURE * information)).select("entity", "term"))
 
 
+def _slot_table(values: DataFrame, column: str) -> np.ndarray:
+    """The slots that a column's values fall into: of one size for any number
+    of values."""
+    slots = values.select(F.pmod(column, F.lit(_SLOTS)).cast("int").alias("slot")).distinct().toArrow()
+    table = np.zeros(_SLOTS, bool)
+    table[slots["slot"].to_numpy()] = True
+    return table
+
+
+def _occurrences(table: np.ndarray) -> Callable:
+    """Every place of the terms in the slots of ``table``, outside the base
+    spans."""
+    def places(text: str, hashes: WordHashes) -> Iterator[tuple[int, int, int]]:
+        sought = {}
+        for word in set(text.encode().translate(_TO_BLANK).split()):
+            term = hashes[word.decode().lower().encode()]
+            if table[term % _SLOTS]:
+                sought[word.decode()] = term
+        if sought:
+            covered = bytearray(len(text))
+            for start, _, end in base_spans(text):
+                covered[start:end] = b"\1" * (end - start)
+            for match in _TERM.finditer(text):
+                if match[0] in sought and 1 not in covered[match.start():match.end()]:
+                    yield sought[match[0]], match.start(), match.end()
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            found = [(row, *place) for row, text in enumerate(batch.column(1))
+                     for place in places(text.as_py() or "", hashes)]
+            rows, terms, starts, ends = zip(*found) if found else [()] * 4
+            rows = pa.array(rows, pa.int64())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(rows), batch.column(2).take(rows),
+                 pa.array(np.array(terms, np.uint64).view(np.int64)), pa.array(starts, pa.int32()),
+                 pa.array(ends, pa.int32())], ["doc_id", "text_key", "term", "start", "end"])
+    return find
+
+
 def _joined(spans: str | Column) -> Column:
     names = F.array(*[F.lit(k) for k in KINDS])
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(
@@ -171,20 +207,24 @@ def personal_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
     ``array<struct<start, kind, end>>`` in code points and in order.
 
     Terms are weighed by their co-occurrence with each entity over the whole
-    corpus.  Null and empty texts have no spans; repeated rows are searched one
+    corpus, and marked wherever they occur, also far from the entity and in
+    documents without it.  Null and empty texts have no spans; repeated rows are searched one
     by one but give no further evidence.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"),
                        F.xxhash64(text_column).alias("text_key"))
     found = written(rows.mapInArrow(_find, _FOUND), "personal-data")
-    near = found.select("part", "row", F.explode("near").alias("near")).select("part", "row", "near.*")
+    terms = written(disclosing_terms(found, rows.select("text")).select("term").distinct(), "disclosing-terms")
+    places = rows.mapInArrow(_occurrences(_slot_table(terms, "term")),
+                             "doc_id long, text_key long, term long, start int, end int")
     kind = F.lit(KINDS.index("term"))
-    told = written(
-        near.join(disclosing_terms(found, rows.select("text")), ["entity", "term"])
-        .select("part", "row", F.struct("start", kind.alias("kind"), "end").alias("span")).distinct()
-        .groupBy("part", "row").agg(F.collect_list("span").alias("more")), "disclosing-terms")
-    base = found.select("part", "row", "doc_id", "text_key", F.col("spans").alias("base"))
-    return base.join(told, ["part", "row"], "left").select(
+    told = (places.join(terms, "term", "left_semi")
+            .select("doc_id", "text_key", F.struct("start", kind.alias("kind"), "end").alias("span")).distinct()
+            .groupBy(F.col("doc_id").alias("of_doc"), F.col("text_key").alias("of_text"))
+            .agg(F.collect_list("span").alias("more")))
+    base = found.select("doc_id", "text_key", F.col("spans").alias("base"))
+    same = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("text_key") == F.col("of_text"))
+    return base.join(written(told, "term-places"), same, "left").select(
         "doc_id", "text_key", "base", F.when(F.col("more").isNull(), F.col("base")).otherwise(
             F.array_sort(F.concat("base", "more"))).alias("spans"))
 

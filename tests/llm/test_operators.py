@@ -150,6 +150,17 @@ def test_terms_beside_an_address_give_it_away(spark):
     assert {r.base_sha256 for r in found if r.doc_id > 9} == {hashlib.sha256(b"").hexdigest()}
 
 
+def test_disclosing_terms_are_marked_wherever_they_occur(spark):
+    # A made-up name: beside a made-up address, far from it, and in a text without it.
+    rows = [(k, f"{' '.join(words(k, 12))} Quillon ab@ex.org {' '.join(words(-k, 12))}") for k in range(1, 9)]
+    rows[0] = (1, f"{rows[0][1]} {' '.join(words(70, 30))} QUILLON quillon@ex.org")
+    rows += [(9, "Only quillon, here")] + [(k, " ".join(words(k, 40))) for k in range(10, 600)]
+    docs = spark.createDataFrame(rows + [(None, rows[8][1])], "doc_id long, text string")
+    cleaned = {r.doc_id: r.text for r in personal_data.sanitised_documents(docs).collect()}
+    assert cleaned[9] == cleaned[None] == "Only , here"
+    assert cleaned[1].endswith("  [email]") and not any("quillon" in text.lower() for text in cleaned.values())
+
+
 def test_quality_on_held_out_documents(spark):
     rows = [(k, " ".join(words(k, 40) if k % 2 else words(k, 4) * 10)) for k in range(300)] + [(1000, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
