@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)",
                      re.DOTALL)
-_ATTRIBUTE = re.compile(r"""(class|id|role|hidden)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?(?=[\s/"']|\Z)""",
-                        re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _PUNCTUATION = re.compile(r"[.,;:!?、。，]")
 
 # Elements whose content is not HTML text.
@@ -41,6 +40,12 @@ _ASIDE_WORDS = {"ad", "ads", "advert", "advertisement", "alert", "banner", "brea
                 "footer", "gdpr", "login", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice",
                 "popup", "promo", "related", "respond", "search", "share", "sharing", "sidebar", "signup", "social",
                 "sponsor", "sponsored", "subscribe", "toolbar", "widget"}
+# Of these, what is never shown as text, and readers' own words.
+_UNSEEN = ("button", "head", "noscript", "select", "svg", "template")
+_READERS_WORDS = {"comment", "comments", "disqus", "respond"}
+# How sure it is that an element is no part of the article: a loose one may
+# turn out to wrap it.
+_LOOSE, _FIRM = 1, 2
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 # Texts whose path scores below this many standard deviations are not content.
@@ -53,7 +58,7 @@ _SHARE = 0.8
 class Element:
     tag: str
     parent: Element | None
-    aside: bool
+    aside: int
     path: str
     depth: int
 
@@ -69,18 +74,20 @@ class Block:
         return " ".join(unescape("".join(self.pieces)).split())
 
 
-def _is_aside(tag: str, attributes: str, parent: Element | None) -> bool:
+def _aside(tag: str, attributes: str, parent: Element | None) -> int:
     if tag in _ASIDE_TAGS:
-        return True
+        return _LOOSE if tag == "form" else _FIRM
     marks = set()
     for name, *values in _ATTRIBUTE.findall(attributes):
         if name.lower() == "hidden":
-            return True
-        marks.update(word.lower() for word in _WORD.findall("".join(values)))
+            return _FIRM
+        if name.lower() in ("class", "id", "role"):
+            marks.update(word.lower() for word in _WORD.findall("".join(values)))
     if marks & _ASIDE_WORDS and tag not in ("html", "body", "article", "main"):
-        return True
+        return _FIRM if marks & _READERS_WORDS else _LOOSE
     # An article may have a header with its title; a page's header is no part of it.
-    return (tag == "header" or "header" in marks and tag in ("div", "section")) and not _inside(parent, "article", "main")
+    header = tag == "header" or "header" in marks and tag in ("div", "section")
+    return _LOOSE if header and not _inside(parent, "article", "main") else 0
 
 
 def _inside(element: Element | None, *tags: str) -> bool:
@@ -94,7 +101,7 @@ def _inside(element: Element | None, *tags: str) -> bool:
 def text_blocks(html: str) -> list[Block]:
     """The text of a page in blocks, each with its innermost element.  Tags may
     be left open, closed twice or cut off."""
-    current = Element("", None, False, "", 0)
+    current = Element("", None, 0, "", 0)
     blocks = [Block(current)]
 
     def leave(tags: set[str], barriers: set[str]) -> None:
@@ -134,12 +141,12 @@ def text_blocks(html: str) -> list[Block]:
                 leave({"p"}, _BLOCKS - {"p"})
             if tag in _CLOSED_BY:
                 leave(*_CLOSED_BY[tag])
-            aside = current.aside or _is_aside(tag, attributes, current)
             if tag in _RAW:
                 end = re.compile(rf"</{re.escape(tag)}[^>]*>?", re.IGNORECASE).search(html, place)
                 place = end.end() if end else len(html)
             else:
-                current = Element(tag, current, aside, f"{current.path}/{tag}", current.depth + 1)
+                current = Element(tag, current, _aside(tag, attributes, current), f"{current.path}/{tag}",
+                                  current.depth + 1)
     if not html[place:].lstrip().startswith("<"):
         add(html[place:])
     return [block for block in blocks if block.pieces and block.text]
@@ -165,6 +172,51 @@ def path_scores(blocks: list[Block]) -> list[float]:
     return [a * (1 + b) for a, b in zip(lengths, punctuation)]
 
 
+def _high(blocks: list[Block]) -> list[bool]:
+    """Whether each block's score makes it content."""
+    scores = path_scores(blocks)
+    least = THRESHOLD * np.std(scores)
+    return [score >= least for score in scores]
+
+
+def _asides(element: Element | None) -> list[Element]:
+    """The elements around and including this one that look like no part of
+    the article."""
+    found = []
+    while element:
+        if element.aside:
+            found.append(element)
+        element = element.parent
+    return found
+
+
+def _wrappers(blocks: list[Block]) -> set[int]:
+    """Ids of elements that look like no part of the article but hold it: most
+    of the content of a page without an article outside them, the page's main
+    element, or an article longer than all content outside them."""
+    content, loose, articles = [], defaultdict(int), {}
+    for block, high in zip(blocks, _high(blocks)):
+        size, asides = max(0, len(block.text) - block.linked), _asides(block.element)
+        if high and all(element.aside == _LOOSE for element in asides):
+            content.append((size, {id(element) for element in asides}))
+            for element in asides:
+                loose[id(element)] += size
+        element = block.element
+        while element:
+            if element.tag in ("article", "main"):
+                articles.setdefault(id(element), [element, 0])[1] += size
+            element = element.parent
+    wrappers = set()
+    if all(_asides(article) for article, _ in articles.values()):
+        most = sum(size for size, _ in content) / 2
+        wrappers = {element for element, size in loose.items() if size > most}
+    if articles:
+        article, size = max(articles.values(), key=lambda a: (a[0].tag == "main", a[1]))
+        if article.tag == "main" or size > sum(size for size, asides in content if asides <= wrappers):
+            wrappers.update(map(id, _asides(article.parent)))
+    return wrappers
+
+
 def _container(blocks: list[Block], content: list[Block]) -> Element | None:
     """The element of the article: the innermost container of most content,
     widened to what encloses it while that adds no list of links."""
@@ -199,12 +251,13 @@ def _within(block: Block, element: Element) -> bool:
 
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks of text joined by line breaks."""
-    blocks = [block for block in text_blocks(html or "") if not block.element.aside]
+    blocks = [block for block in text_blocks(html or "") if not _inside(block.element, *_UNSEEN)]
+    if any(_asides(block.element) for block in blocks):
+        wrappers = _wrappers(blocks)
+        blocks = [block for block in blocks if all(id(e) in wrappers for e in _asides(block.element))]
     if not blocks:
         return ""
-    scores = path_scores(blocks)
-    least = THRESHOLD * np.std(scores)
-    content = [block for block, score in zip(blocks, scores) if score >= least]
+    content = [block for block, high in zip(blocks, _high(blocks)) if high]
     article = _container(blocks, content or blocks)
     return "\n".join(block.text for block in blocks if _within(block, article))
 
@@ -222,7 +275,8 @@ def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column:
     """Main text of every page: ``page_id, url, text, n_chars``.
 
     Menus, page headers, footers, sidebars, notices, adverts, forms, scripts
-    and comments are left out.  White space inside a block becomes one blank.
+    and comments are left out, but never for the name of an element that wraps
+    the article itself.  White space inside a block becomes one blank.
     A null page has the empty text; repeated pages repeat; other columns are
     ignored.
     """

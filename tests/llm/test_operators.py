@@ -98,6 +98,21 @@ def test_main_text():
     assert [main_text.main_text(t) for t in (None, "", "<p", "plain")] == ["", "", "", "plain"]
 
 
+@pytest.mark.parametrize("wrapper", [
+    "div class='content-sidebar-wrap'", "div class=no-sidebar", "form action=/", "div aria-hidden='false'",
+    "div style='overflow:hidden'", "div data-id='nav'"])
+def test_main_text_inside_wrappers(wrapper):
+    story = "<h1>Title</h1><p>First, a long paragraph of the story.<p>Second, one more of them."
+    comments = "<div id=comments><article class=comment><p>I, a reader, disagree.</article></div>"
+    for inner in (f"<article>{story}</article>", f"<main>{story}</main>", f"<div>{story}</div>"):
+        page = (f"<body><nav><a href=/>Home</a></nav><{wrapper}>{inner}<div class=sidebar><p>Read this, too.</div>"
+                f"{comments}</{wrapper.split()[0]}><footer>&copy; x</footer>")
+        assert main_text.main_text(page) == ("Title\nFirst, a long paragraph of the story.\n"
+                                             "Second, one more of them.")
+    assert main_text.main_text(f"<nav><a href=/>Home</a></nav><div>{story}</div>{comments * 9}").endswith("of them.")
+    assert main_text.main_text("<nav><a href=/>Home</a></nav><div class=menu><a href=/>More</a></div>") == ""
+
+
 def test_toxicity_on_held_out_documents(spark):
     # "grubwit" stands for an insult.
     rows = [(k, " ".join(words(k, 20) + ["grubwit"] * (k % 3 == 0))) for k in range(600)] + [(1000, None), (1001, "")]
