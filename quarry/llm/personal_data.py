@@ -37,7 +37,7 @@ _TERM = re.compile(r"[^\x00-/:-@\[-`{-\x7f]+")
 _LONGEST_PART = 4
 
 _FOUND = ("doc_id long, text_key long, spans array<struct<start: int, kind: int, end: int>>, "
-          "near array<struct<entity: long, term: long, surrounding: long>>")
+          "near array<struct<entity: long, term: long, surrounding: long, start: int>>")
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -89,14 +89,16 @@ def _neighbours(text: str, spans: list[tuple[int, int, int]], hashes: WordHashes
             cut = match.start() == low > 0 or match.end() == high
             if not inside and not cut:
                 term = np.uint64(hashes[match[0].lower().encode()]).astype(np.int64)
-                found.append({"entity": int(entity), "term": int(term), "surrounding": int(surrounding)})
+                found.append({"entity": int(entity), "term": int(term), "surrounding": int(surrounding),
+                              "start": match.start()})
     return found
 
 
 def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes = WordHashes()
     span = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
-    near = pa.list_(pa.struct([("entity", pa.int64()), ("term", pa.int64()), ("surrounding", pa.int64())]))
+    near = pa.list_(pa.struct([("entity", pa.int64()), ("term", pa.int64()), ("surrounding", pa.int64()),
+                               ("start", pa.int32())]))
     for batch in batches:
         spans, terms = [], []
         for text in batch.column(1):
@@ -109,44 +111,81 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "text_key", "spans", "near"])
 
 
-def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each term occurs, summed within the task."""
-    hashes, held, size = WordHashes(), [], 0
+def _count_terms(repeated: np.ndarray | None) -> Callable:
+    """How often each term occurs, summed within the task, in the texts whose
+    keys are not in the slots of ``repeated``."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, held, size = WordHashes(), [], 0
 
-    def counted() -> pa.RecordBatch:
-        terms, counts = np.unique(np.concatenate(held or [np.empty(0, np.uint64)]), return_counts=True)
-        return pa.RecordBatch.from_pydict({"term": terms.view(np.int64), "times": counts})
+        def counted() -> pa.RecordBatch:
+            terms, counts = np.unique(np.concatenate(held or [np.empty(0, np.uint64)]), return_counts=True)
+            return pa.RecordBatch.from_pydict({"term": terms.view(np.int64), "times": counts})
 
-    for batch in batches:
-        for text in batch.column(0):
-            words = (text.as_py() or "").lower().encode().translate(_TO_BLANK).split()
-            held.append(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)))
-            size += len(words)
-            if size > 8 * _HELD_TERMS:
-                yield counted()
-                held, size = [], 0
-    yield counted()
+        for batch in batches:
+            if repeated is not None:
+                batch = batch.filter(pa.array(~_in_slots(repeated, batch.column(0))))
+            for text in batch.column(1):
+                words = (text.as_py() or "").lower().encode().translate(_TO_BLANK).split()
+                held.append(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)))
+                size += len(words)
+                if size > 8 * _HELD_TERMS:
+                    yield counted()
+                    held, size = [], 0
+        yield counted()
+    return count
+
+
+def _repeated_texts(repeated: np.ndarray) -> Callable:
+    """The texts that ``_count_terms`` leaves out."""
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(_in_slots(repeated, batch.column(0))))
+    return pick
 
 
 _BREAKS = bytes(c for c in range(128) if not chr(c).isalnum())
 _TO_BLANK = bytes.maketrans(_BREAKS, b" " * len(_BREAKS))
 
 
+def _slot_table(values: DataFrame, column: str) -> np.ndarray:
+    """The slots that a column's values fall into: of one size for any number
+    of values."""
+    slots = values.select(F.pmod(column, F.lit(_SLOTS)).cast("int").alias("slot")).distinct().toArrow()
+    table = np.zeros(_SLOTS, bool)
+    table[slots["slot"].to_numpy()] = True
+    return table
+
+
+def _in_slots(table: np.ndarray, values: pa.Array) -> np.ndarray:
+    return table[values.to_numpy() % _SLOTS]
+
+
 def disclosing_terms(found: DataFrame, texts: DataFrame) -> DataFrame:
     """``entity, term`` pairs where the term gives the entity away.
 
     An entity in a share p of all documents has -log2 p bits of information.  A
     term tells as many of them as its pointwise mutual information with the
     entity: all, if it only occurs beside it, none, if it occurs anywhere.
+    Copies of a text count once.  ``texts`` has ``text_key`` and ``text``.
     """
-    documents = found.count()
-    near = found.select(F.explode("near").alias("near")).select("near.entity", "near.term", "near.surrounding")
-    together = near.distinct().groupBy("entity", "term").agg(F.count("*").alias("together"))
-    together = together.where(F.col("together") >= LEAST_SURROUNDINGS)
-    entities = (near.select("entity", "surrounding").distinct().groupBy("entity")
-                .agg(F.count("*").alias("entity_times")).where(F.col("entity_times") >= LEAST_SURROUNDINGS))
-    terms = (texts.mapInArrow(_count_terms, "term long, times long")
-             .join(together.select("term").distinct(), "term", "left_semi")
+    copies = written(found.groupBy("text_key").agg(F.count("*").alias("copies")), "text-copies")
+    documents = copies.count()
+    # Only texts that repeat are moved to be counted once.
+    repeated = _slot_table(copies.where("copies > 1"), "text_key")
+    counts = "term long, times long"
+    times = texts.mapInArrow(_count_terms(repeated), counts).unionByName(
+        texts.mapInArrow(_repeated_texts(repeated), texts.schema).dropDuplicates(["text_key"])
+        .mapInArrow(_count_terms(None), counts))
+
+    near = found.select("text_key", F.explode("near").alias("near")).select("text_key", "near.*")
+    # A term between two mentions of an entity occurs once.
+    together = (near.groupBy("entity", "term", "text_key", "start").agg(F.min("surrounding").alias("surrounding"))
+                .groupBy("entity", "term", "surrounding").agg(F.count("*").alias("times"))
+                .groupBy("entity", "term").agg(F.sum("times").alias("together"), F.count("*").alias("surroundings"))
+                .where(F.col("surroundings") >= LEAST_SURROUNDINGS))
+    entities = (near.select("entity", "text_key").distinct().groupBy("entity")
+                .agg(F.count("*").alias("entity_times")))
+    terms = (times.join(together.select("term").distinct(), "term", "left_semi")
              .groupBy("term").agg(F.sum("times").alias("term_times")))
     information = F.log2(F.lit(documents + 1.0) / F.col("entity_times"))
     shared = information + F.log2(F.col("together") / F.greatest("term_times", "together"))
@@ -154,15 +193,6 @@ def disclosing_terms(found: DataFrame, texts: DataFrame) -> DataFrame:
             .where((information > 0) & (shared >= DISCLOSURE * information)).select("entity", "term"))
 
 
-def _slot_table(values: DataFrame, column: str) -> np.ndarray:
-    """The slots that a column's values fall into: of one size for any number
-    of values."""
-    slots = values.select(F.pmod(column, F.lit(_SLOTS)).cast("int").alias("slot")).distinct().toArrow()
-    table = np.zeros(_SLOTS, bool)
-    table[slots["slot"].to_numpy()] = True
-    return table
-
-
 def _occurrences(table: np.ndarray) -> Callable:
     """Every place of the terms in the slots of ``table``, outside the base
     spans."""
@@ -214,7 +244,7 @@ def personal_spans(docs: DataFrame, id_column: str = "doc_id", text_column: str
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"),
                        F.xxhash64(text_column).alias("text_key"))
     found = written(rows.mapInArrow(_find, _FOUND), "personal-data")
-    terms = written(disclosing_terms(found, rows.select("text")).select("term").distinct(), "disclosing-terms")
+    terms = written(disclosing_terms(found, rows.select("text_key", "text")).select("term").distinct(), "disclosing-terms")
     places = rows.mapInArrow(_occurrences(_slot_table(terms, "term")),
                              "doc_id long, text_key long, term long, start int, end int")
     kind = F.lit(KINDS.index("term"))

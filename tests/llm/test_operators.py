@@ -176,6 +176,15 @@ def test_disclosing_terms_are_marked_wherever_they_occur(spark):
     assert cleaned[1].endswith("  [email]") and not any("quillon" in text.lower() for text in cleaned.values())
 
 
+def test_copies_of_texts_do_not_hide_disclosing_terms(spark):
+    # A made-up name that only occurs beside one made-up address, in texts with many copies.
+    rows = [(100 * k + copy, f"{' '.join(words(k, 12))} Quillon ab@ex.org {' '.join(words(-k, 12))}")
+            for k in range(1, 6) for copy in range(20)]
+    rows += [(k, " ".join(words(k, 40))) for k in range(1000, 1050)]
+    found = personal_data.personal_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(len(r.spans) == (2 if r.doc_id < 1000 else 0) for r in found) and len(found) == len(rows)
+
+
 def test_quality_on_held_out_documents(spark):
     rows = [(k, " ".join(words(k, 40) if k % 2 else words(k, 4) * 10)) for k in range(300)] + [(1000, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
