@@ -17,10 +17,11 @@ KINDS = ("email", "ip", "card", "phone", "term")
 # Characters around personal data in which a term is its neighbour.
 REACH = 60
 # A term gives an entity away if its pointwise mutual information with it
-# reaches this share of the entity's own information, on so many different
-# surroundings.  Copies of one text are one surrounding.
+# reaches this share of the entity's own information.
 DISCLOSURE = 0.9
-LEAST_SURROUNDINGS = 3
+# Surroundings without the entity that are added to those seen of each term:
+# the fewer were seen, the rarer the entity must be.
+UNSEEN_SURROUNDINGS = 1
 # Distinct terms that a task counts before it hands the counts on.
 _HELD_TERMS = 500_000
 # Slots of the tables by which tasks pass over most values that are not sought.
@@ -111,9 +112,18 @@ def _find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "text_key", "spans", "near"])
 
 
+def _outside(text: str, spans: list[tuple[int, int, int]]) -> str:
+    pieces, last = [], 0
+    for start, _, end in spans:
+        pieces.append(text[last:start])
+        last = max(last, end)
+    return " ".join([*pieces, text[last:]])
+
+
 def _count_terms(repeated: np.ndarray | None) -> Callable:
     """How often each term occurs, summed within the task, in the texts whose
-    keys are not in the slots of ``repeated``."""
+    keys are not in the slots of ``repeated``.  A name within its own address
+    does not count."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, held, size = WordHashes(), [], 0
 
@@ -125,7 +135,8 @@ def _count_terms(repeated: np.ndarray | None) -> Callable:
             if repeated is not None:
                 batch = batch.filter(pa.array(~_in_slots(repeated, batch.column(0))))
             for text in batch.column(1):
-                words = (text.as_py() or "").lower().encode().translate(_TO_BLANK).split()
+                text = text.as_py() or ""
+                words = _outside(text, base_spans(text)).lower().encode().translate(_TO_BLANK).split()
                 held.append(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)))
                 size += len(words)
                 if size > 8 * _HELD_TERMS:
@@ -181,14 +192,14 @@ def disclosing_terms(found: DataFrame, texts: DataFrame) -> DataFrame:
     # A term between two mentions of an entity occurs once.
     together = (near.groupBy("entity", "term", "text_key", "start").agg(F.min("surrounding").alias("surrounding"))
                 .groupBy("entity", "term", "surrounding").agg(F.count("*").alias("times"))
-                .groupBy("entity", "term").agg(F.sum("times").alias("together"), F.count("*").alias("surroundings"))
-                .where(F.col("surroundings") >= LEAST_SURROUNDINGS))
+                .groupBy("entity", "term").agg(F.sum("times").alias("together"), F.count("*").alias("surroundings")))
     entities = (near.select("entity", "text_key").distinct().groupBy("entity")
                 .agg(F.count("*").alias("entity_times")))
     terms = (times.join(together.select("term").distinct(), "term", "left_semi")
              .groupBy("term").agg(F.sum("times").alias("term_times")))
     information = F.log2(F.lit(documents + 1.0) / F.col("entity_times"))
-    shared = information + F.log2(F.col("together") / F.greatest("term_times", "together"))
+    seen = F.col("surroundings") / (F.col("surroundings") + UNSEEN_SURROUNDINGS)
+    shared = information + F.log2(seen * F.col("together") / F.greatest("term_times", "together"))
     return (together.join(entities, "entity").join(terms, "term")
             .where((information > 0) & (shared >= DISCLOSURE * information)).select("entity", "term"))
 

@@ -185,6 +185,15 @@ def test_copies_of_texts_do_not_hide_disclosing_terms(spark):
     assert all(len(r.spans) == (2 if r.doc_id < 1000 else 0) for r in found) and len(found) == len(rows)
 
 
+def test_a_rare_name_beside_an_address_that_occurs_once(spark):
+    # A made-up name and address; all other words are common.
+    rows = [(k, " ".join(words(k % 50, 20))) for k in range(3000)]
+    rows = [(k, f"{text} {k}") for k, text in rows] + [(5000, f"{rows[1][1]} Quillon quillon@ex.org {rows[2][1]}")]
+    found = personal_data.personal_spans(spark.createDataFrame(rows, "doc_id long, text string"))
+    marked = {r.doc_id: [rows[-1][1][s.start:s.end] for s in r.spans] for r in found.where("size(spans) > 0").collect()}
+    assert marked == {5000: ["Quillon", "quillon@ex.org"]}
+
+
 def test_quality_on_held_out_documents(spark):
     rows = [(k, " ".join(words(k, 40) if k % 2 else words(k, 4) * 10)) for k in range(300)] + [(1000, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
