@@ -19,9 +19,10 @@ _DROPPED = bytes(c for c in range(128) if not chr(c).isalnum())
 _IS_DROPPED = np.isin(np.arange(256), np.frombuffer(_DROPPED, np.uint8))
 
 Q = 10
-# Edits allowed per character of an item, and the shortest item looked for.
+# Edits allowed per character of an item.  Items shorter than ``SHORT`` must
+# match exactly and as whole words, as edits would make them too unspecific.
 EDIT_RATE = 0.08
-SHORTEST = 40
+SHORT = 40
 # Text of benchmark items that one pass over the documents looks for.
 BLOCK_BYTES = 4_000_000
 _TABLE_BITS = 22
@@ -52,6 +53,7 @@ class BenchmarkBlock:
         self.lengths = np.array([len(t) for t in self.texts])
         # The q-gram lemma needs a shared q-gram left after the last allowed edit.
         self.budgets = np.minimum((self.lengths * EDIT_RATE).astype(int), (self.lengths - Q) // Q)
+        self.budgets[self.lengths < SHORT] = 0
         self.least = self.lengths - Q + 1 - Q * self.budgets
         grams = [_grams(t) for t in self.texts]
         all_grams = np.concatenate(grams)
@@ -63,8 +65,10 @@ class BenchmarkBlock:
         self.table = np.zeros(1 << _TABLE_BITS, bool)
         self.table[self.grams >> np.uint64(64 - _TABLE_BITS)] = True
 
-    def passages(self, text: bytes) -> Iterator[tuple[int, int, int, int]]:
-        """``(item_id, start, end, edits)`` of each item found in a plain text."""
+    def passages(self, whole: str | None) -> Iterator[tuple[int, int, int, int]]:
+        """``(item_id, start, end, edits)`` of each item found in a text, by
+        places in its plain form."""
+        text, borders = plain(whole), None
         if len(text) < Q:
             return
         grams = _grams(text)
@@ -89,6 +93,13 @@ class BenchmarkBlock:
         best: dict[int, tuple[int, int, int]] = {}
         for key in keys[enough]:
             which, low = int(key // width), int(key % width) - offset
+            if self.lengths[which] < SHORT:
+                end = low + int(self.lengths[which])
+                if which not in best and low >= 0 and text[low:end] == self.texts[which]:
+                    borders = _word_borders(whole) if borders is None else borders
+                    if borders[low] and borders[end]:
+                        best[which] = (low, end, 0)
+                continue
             size = int(self.budgets[which]) + 1
             edits, end = banded_edits(self.texts[which], text, low * size, 2 * size)
             if edits <= self.budgets[which] and (which not in best or edits < best[which][2]):
@@ -116,6 +127,12 @@ def banded_edits(item: bytes, text: bytes, low: int, width: int) -> tuple[int, i
     return int(costs[best]), min(len(text), max(0, low + size + best))
 
 
+def _word_borders(text: str) -> np.ndarray:
+    """For each place between plain bytes, whether a word starts or ends there."""
+    kept = np.flatnonzero(~_IS_DROPPED[np.frombuffer(text.encode(), np.uint8)])
+    return np.concatenate([[True], np.diff(kept) > 1, [True]])
+
+
 def _place_in_text(text: str, place: int, end: bool) -> int:
     """Code point of the ``place``-th plain byte, or the one after it."""
     raw = np.frombuffer(text.encode(), np.uint8)
@@ -129,11 +146,11 @@ def benchmark_blocks(benchmark: DataFrame, id_column: str = "item_id",
                      text_column: str = "text") -> Iterator[BenchmarkBlock]:
     """The benchmark in blocks of bounded size, so that neither the Spark
     driver nor a task ever holds all of a large one.  Items without an id or
-    with fewer than ``SHORTEST`` letters and digits are too unspecific to look for."""
+    with fewer than ``Q`` letters and digits are too unspecific to look for."""
     ids, texts, size = [], [], 0
     for item_id, text in benchmark.select(F.col(id_column).cast("long"), text_column).toLocalIterator():
         item = plain(text)
-        if item_id is None or len(item) < SHORTEST:
+        if item_id is None or len(item) < Q:
             continue
         ids.append(item_id)
         texts.append(item)
@@ -150,7 +167,7 @@ def _find(block: BenchmarkBlock) -> Callable:
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0), batch.column(1)):
-                for item_id, start, end, edits in block.passages(plain(text.as_py())):
+                for item_id, start, end, edits in block.passages(text.as_py()):
                     rows.append((doc_id.as_py(), item_id, _place_in_text(text.as_py(), start, False),
                                  _place_in_text(text.as_py(), end, True), edits))
             columns = list(zip(*rows)) or [()] * 5
@@ -178,7 +195,7 @@ def benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "
 def _clean(block: BenchmarkBlock, column: int) -> Callable:
     def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = [next(block.passages(plain(text.as_py())), None) is None for text in batch.column(column)]
+            keep = [next(block.passages(text.as_py()), None) is None for text in batch.column(column)]
             yield batch.filter(pa.array(keep, pa.bool_()))
     return clean
 

@@ -65,6 +65,17 @@ def test_benchmark_passages(spark):
     assert decontamination.without_benchmark(docs, benchmark.limit(0)).count() == 5
 
 
+def test_short_benchmark_items_as_whole_words(spark):
+    rows = [(1, "Q: who built the  ARK?"), (2, "who built the arks"), (3, "who built the arks? Who built the ark"),
+            (4, "who built the ork"), (5, "so who built the ark, then"), (6, "somewho built the ark")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, "Who built the ark?"), (8, "the ark")], "item_id long, text string")
+    found = {r.doc_id: rows[r.doc_id - 1][1][r.start:r.end]
+             for r in decontamination.benchmark_passages(docs, benchmark).collect()}
+    assert found == {1: "who built the  ARK", 3: "Who built the ark", 5: "who built the ark"}
+    assert sorted(r.doc_id for r in decontamination.without_benchmark(docs, benchmark).collect()) == [2, 4, 6]
+
+
 def test_vector_groups_match_all_pairs(spark):
     rng = np.random.default_rng(5)
     centres = rng.normal(size=(60, 16))
