@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm import (decontamination, embedding_links, main_text, mixing, near_duplicates, personal_data,
-                        quality_rules, token_shards, toxicity)
+from quarry.llm import (decontamination, embedding_links, lexical_search, main_text, mixing, near_duplicates,
+                        personal_data, pivot_search, quality_rules, token_shards, toxicity)
 from quarry.sources.tables import read_table
 
 
@@ -66,3 +66,43 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data of every document, counted, digested and listed."""
     return personal_data.span_digests(personal_data.personal_spans(read_table(spark, tables_dir, "documents")))
+
+
+# The twenty documents with the highest word scores for each benchmark item.
+BENCHMARK_SEARCH_SQL = r"""
+WITH held AS (
+  SELECT doc_id, unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+  FROM documents),
+asked AS (
+  SELECT item_id, unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+  FROM benchmark),
+times AS (SELECT doc_id, term, count(*) AS tf FROM held GROUP BY ALL),
+lengths AS (SELECT doc_id, count(*) AS length FROM held GROUP BY ALL),
+sizes AS (SELECT count(DISTINCT doc_id) AS documents, count(*) AS terms FROM held),
+weights AS (
+  SELECT term, floor(1000 * ln((2 * documents + 2) / (2 * count(*) + 1)))::BIGINT AS weight
+  FROM times, sizes GROUP BY term, documents),
+scores AS (
+  SELECT item_id, doc_id, sum(weight * ((1000000000 * tf)
+    // (1000 * tf + 12 * (75 + (25 * length * documents) // terms))))::BIGINT AS score
+  FROM asked JOIN weights USING (term) JOIN times USING (term) JOIN lengths USING (doc_id), sizes
+  GROUP BY ALL)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 20
+"""
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best by their words."""
+    index = lexical_search.build_index(read_table(spark, tables_dir, "documents"))
+    return lexical_search.ranked_documents(index, read_table(spark, tables_dir, "benchmark"))
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest other vectors of every twentieth vector."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return pivot_search.nearest_vectors(vectors, vectors.where("vec_id % 20 = 0"))
