@@ -10,14 +10,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.query_blocks import sampled
 from quarry.llm.shingles import byte_hashes, byte_table
-from quarry.llm.storage import written
 
-# Buckets that terms are hashed to, and how many of them the model looks at at
-# most: those whose share of documents differs between the labels by so many
-# standard errors.
+# Buckets that terms are hashed to.  The model holds every term that this share
+# of the training documents has, since two common terms can tell together what
+# neither tells alone, and every rarer term whose share differs between the
+# labels by so many standard errors.
 TERM_BITS = 22
-MODEL_TERMS = 2048
+COMMON = 0.1
 STANDARD_ERRORS = 4.5
 # A word's beginning is a term too, for the forms of one stem.
 STEM_BYTES = 5
@@ -26,7 +27,7 @@ FACTORS = 8
 TRAINING_ROWS = 20_000
 DECISION = 0.3
 
-_STEPS = 3000
+_STEPS = 2000
 _BATCH = 256
 _RATE = 0.05
 _DECAY = 1e-5
@@ -92,10 +93,12 @@ class FactorizationMachine:
                              x.T @ (error[:, None] * (x @ self.factors)) - linear[:, None] * self.factors
                              + _DECAY * self.factors]
                 step += 1
+                # Smaller steps towards the end, so that chance leaves no trace.
+                rate = _RATE * max(0.02, 1 - step / _STEPS)
                 for value, gradient, m, v in zip(state, gradients, first, second):
                     m += 0.1 * (gradient - m)
                     v += 0.001 * (gradient ** 2 - v)
-                    value -= _RATE * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
+                    value -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.999 ** step)) + 1e-8)
         self.bias = float(state[0][0])
 
 
@@ -103,7 +106,7 @@ def _term_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         terms = [hashed_terms(text.as_py()) for text in batch.column(1)]
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(terms, pa.list_(pa.int32()))], ["doc_id", "terms"])
+            [batch.column(0), pa.array(terms, pa.list_(pa.int32()))], ["label", "terms"])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -111,43 +114,45 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     """Learn from the labelled documents.
 
     ``labels`` has ``id_column`` and ``label_column`` (0, 1; null rows teach
-    nothing).  The choice of terms counts every labelled document; the machine
-    is fitted on ``training_rows`` of them at most.  Without labels of both
-    kinds every document scores the share of label 1.
+    nothing).  The machine is fitted on ``training_rows`` labelled documents at
+    most; only their ids travel to the texts, and only hashed terms travel
+    back.  Without labels of both kinds every document scores the share of
+    label 1.
     """
     known = (labels.where(F.col(label_column).isNotNull() & F.col(id_column).isNotNull())
              .groupBy(F.col(id_column).cast("long").alias("doc_id"))
              .agg(F.max(F.col(label_column).cast("int")).alias("label")))
+    chosen = sampled(known, "doc_id", training_rows, known.count())
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
-    # Ids and labels alone are joined before the texts are read, so that only
-    # labelled texts move.
-    examples = written(
-        texts.join(known.select("doc_id"), "doc_id", "left_semi").mapInArrow(
-            _term_lists, "doc_id long, terms array<int>").join(known, "doc_id"), "labelled-terms")
-    positive, total = examples.agg(F.coalesce(F.sum("label"), F.lit(0)), F.count("*")).first()
-    share = (positive + 0.5) / (total + 1)
+    # No more rows than the sample has, whatever the size of the tables.
+    examples = (texts.join(F.broadcast(chosen), "doc_id").select("label", "text")
+                .mapInArrow(_term_lists, "label int, terms array<int>").toArrow())
+    label = examples["label"].to_numpy().astype(np.float32)
+    share = (label.sum() + 0.5) / (len(label) + 1)
     model = FactorizationMachine(np.empty(0, np.int32), float(np.log(share / (1 - share))),
                                  np.empty(0, np.float32), np.empty((0, FACTORS), np.float32))
-    if not 0 < positive < total:
+    if not 0 < label.sum() < len(label):
         return model
-    difference = F.col("in_positive") / positive - (F.col("documents") - F.col("in_positive")) / (total - positive)
-    share = F.col("documents") / (total + 1)
-    errors = F.abs(difference) / F.sqrt(share * (1 - share) * (1 / positive + 1 / (total - positive)))
-    chosen = (examples.select("label", F.explode("terms").alias("term")).groupBy("term")
-              .agg(F.sum("label").alias("in_positive"), F.count("*").alias("documents"))
-              .withColumn("errors", errors).where(F.col("errors") >= STANDARD_ERRORS)
-              .orderBy(F.col("errors").desc(), "term").limit(MODEL_TERMS))
-    model.terms = np.sort(np.array([r.term for r in chosen.select("term").collect()], np.int32))
-    picked = F.array_intersect("terms", F.array(*[F.lit(int(t)) for t in model.terms]).cast("array<int>"))
-    sample = (examples.orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)
-              .select("label", picked.alias("terms")).toArrow())
+    terms = [row.values.to_numpy() for row in examples["terms"]]
+    model.terms = _telling_terms(terms, label)
     model.weights = np.zeros(len(model.terms), np.float32)
     model.factors = np.random.default_rng(0).normal(0, 0.01, (len(model.terms), FACTORS)).astype(np.float32)
-    rows = model.rows([terms.values.to_numpy() for terms in sample["terms"]])
-    model.fit(rows, sample["label"].to_numpy().astype(np.float32))
+    model.fit(model.rows(terms), label)
     return model
 
 
+def _telling_terms(documents: list[np.ndarray], label: np.ndarray) -> np.ndarray:
+    """The terms that are common or tell the labels apart."""
+    terms, places = np.unique(np.concatenate(documents), return_inverse=True)
+    times = np.bincount(places)
+    positive = np.bincount(places, np.repeat(label, [len(d) for d in documents]))
+    total, toxic = len(label), label.sum()
+    share = times / (total + 1)
+    difference = positive / toxic - (times - positive) / (total - toxic)
+    errors = np.abs(difference) / np.sqrt(share * (1 - share) * (1 / toxic + 1 / (total - toxic)))
+    return terms[(times >= COMMON * total) | (errors >= STANDARD_ERRORS)]
+
+
 def _scored(model: FactorizationMachine, column: int) -> Callable:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

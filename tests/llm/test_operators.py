@@ -136,6 +136,15 @@ def test_toxicity_on_held_out_documents(spark):
     assert {r.score for r in toxicity.toxicity_scores(docs, unlabelled).collect()} == {0.5}
 
 
+def test_toxicity_of_pairs_of_words(spark):
+    # Made-up words: a text is toxic if it has exactly one of them, so neither tells anything alone.
+    rows = [(k, " ".join(words(k, 10) + ["grubwit"] * (k % 2) + ["folk"] * (k // 2 % 2))) for k in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(k, (k ^ k // 2) % 2) for k in range(1600)], "doc_id long, toxic int")
+    found = toxicity.toxicity_scores(docs, toxicity.fit_toxicity(docs, labels)).where("doc_id >= 1600").collect()
+    assert all(r.predicted == (r.doc_id ^ r.doc_id // 2) % 2 for r in found)
+
+
 def test_mix_comes_near_its_targets(spark):
     rows = [(k, "w " * (1 + k % 7), ["a", "b", None, "c"][min(3, k % 10)]) for k in range(2000)]
     docs = spark.createDataFrame(rows + [(5000, None, "a"), (5001, "", "empty")],
