@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.plans import social, streams
 from quarry.operators import social as so
+from quarry.streaming import feed_quality
 from quarry.streaming import posts as ps
 from tests.oracle_check import assert_same
 
@@ -68,3 +69,30 @@ def test_enrich(spark, data_dir, scratch_dir):
     lex = social.lexicon_sentiment(spark, tables).select("id", "friend_of", "lex_sentiment")
     joined = out.join(lex, (out.tweetid == lex.id) & out.profilename.eqNullSafe(lex.friend_of))
     assert joined.filter(F.col("Sentiment.lex_sentiment") != F.col("lex_sentiment")).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_feed_quality_matches_sql(spark, data_dir, folder):
+    tables = f"{data_dir}/{folder}"
+    assert_same(streams.feed_quality_daily(spark, tables), streams.FEED_QUALITY_DAILY_SQL, tables)
+
+
+def test_feed_quality_after_restarts_in_any_order(spark, sf001, scratch_dir):
+    log, table = os.path.join(scratch_dir, "log"), pq.read_table(f"{sf001}/tweet_feed.parquet")
+    os.makedirs(log)
+    step = (table.num_rows + 3) // 4
+    # The newest part of the log arrives first; the job runs to the end and stops after each part.
+    for part in (3, 1, 0, 2):
+        pq.write_table(table.slice(part * step, step), os.path.join(log, f"part-{part}.parquet"))
+        feed_quality.run_feed_quality(spark, f"{scratch_dir}/out", f"{scratch_dir}/ck", source_path=log)
+    assert_same(feed_quality.read_feed_quality(spark, f"{scratch_dir}/out"), streams.FEED_QUALITY_DAILY_SQL, sf001)
+
+
+def test_messages_with_repeated_keys_and_text_after_the_end(spark):
+    # Made-up payloads.
+    payloads = ['{"id":1,"id":2}', '{}', '{"id":"3","full_text":4}', '{"id":1} x', '{"id":1}}', "[1]", "5", "null",
+                "", None, '{"id":1']
+    rows = spark.createDataFrame(list(enumerate(payloads)), "feed_offset long, payload string")
+    found = {r.feed_offset: r for r in so.parse_messages(rows).collect()}
+    assert [k for k, r in sorted(found.items()) if r.is_object] == [0, 1, 2] and found[0].id == 2
+    assert found[2].id is None and found[2].full_text is None
