@@ -13,6 +13,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.calendar import WEEKDAY_NAMES
+from quarry.operators.lineage import chain_ends
 from quarry.operators.wrangle import natural_join, rows_at_max, threshold_label
 from quarry.sources.tables import Tables
 
@@ -282,3 +284,39 @@ SELECT b.facid, f.name, CAST(date_trunc('month', b.starttime) AS DATE) AS month,
 FROM bookings b JOIN facilities f ON f.facid = b.facid
 GROUP BY b.facid, f.name, month
 """
+
+
+def member_referral_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many recommendations lead from each member back to one whom nobody
+    recommended, and who that is."""
+    return chain_ends(Tables(spark, tables_dir).members, "memid", "recommendedby")
+
+
+MEMBER_REFERRAL_DEPTH_SQL = """
+WITH RECURSIVE chain AS (
+  SELECT memid, 0 AS depth, memid AS root FROM members WHERE recommendedby IS NULL
+  UNION ALL
+  SELECT m.memid, c.depth + 1, c.root FROM members m JOIN chain c ON m.recommendedby = c.memid)
+SELECT m.memid, c.depth, c.root FROM members m LEFT JOIN chain c USING (memid)
+"""
+
+
+def booking_weekday_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bookings of each facility by weekday and the hour they start in."""
+    t = Tables(spark, tables_dir)
+    booked = t.bookings.select("bookid", "facid", "starttime").dropDuplicates(["bookid"])
+    weekday = F.weekday("starttime")
+    counts = booked.groupBy("facid", F.hour("starttime").alias("hour")).agg(
+        *[F.count_if(weekday == k).alias(day) for k, day in enumerate(WEEKDAY_NAMES)])
+    hours = t.facilities.select("facid", "name", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    return hours.join(counts, ["facid", "hour"], "left").select(
+        "facid", "name", "hour", *[F.coalesce(day, F.lit(0)).alias(day) for day in WEEKDAY_NAMES])
+
+
+BOOKING_WEEKDAY_HOUR_SQL = f"""
+WITH b AS (SELECT DISTINCT ON (bookid) facid, hour(starttime) AS hour, dayname(starttime) AS weekday FROM bookings)
+SELECT f.facid, f.name, h.hour::INT AS hour,
+       {", ".join(f"count(*) FILTER (weekday = '{day}') AS {day}" for day in WEEKDAY_NAMES)}
+FROM facilities f CROSS JOIN range(24) h(hour) LEFT JOIN b ON b.facid = f.facid AND b.hour = h.hour
+GROUP BY f.facid, f.name, h.hour
+"""

@@ -4,7 +4,7 @@ profile moods, timelines and distinct counts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import social as so
@@ -169,7 +169,6 @@ def profile_timeline(spark: SparkSession, tables_dir: str, friends: int = 50,
         .filter(F.col("created").isNotNull() & F.col("sent_by").isNotNull())
     activity = p.filter(F.col("sent_by") != F.col("friend_of")) \
                 .groupBy("friend_of", "sent_by").agg(F.count(F.lit(1)).alias("__n"))
-    from pyspark.sql import Window
     w = Window.partitionBy("friend_of").orderBy(F.col("__n").desc(), F.col("sent_by"))
     kept = activity.withColumn("friend_rank", F.row_number().over(w).cast("int")) \
                    .filter(F.col("friend_rank") <= friends).select("friend_of", "sent_by", "friend_rank")
@@ -214,3 +213,61 @@ def tweet_archive_roundtrip(spark: SparkSession, tables_dir: str, archive_dir: s
     table = posts_table(spark, tables_dir)
     write_column_archive(table, path, [F.col("friend_of").asc_nulls_first(), F.col("id")])
     return read_column_archive(spark, path, table.schema)
+
+
+def mood_before_own_posts(posts: DataFrame) -> DataFrame:
+    """What each profile had read before it posted, and how it posted.
+
+    ``posts`` has ``friend_of``, ``sent_by``, ``created`` and ``lex_sentiment``.
+    A friend's post counts for the profile's first own instant after it.  That
+    instant is looked up within the day first, then among the first own posts
+    of later days, so that a profile of any size spreads over its days.
+    """
+    own = F.col("sent_by") == F.col("friend_of")
+    instants = posts.where("created IS NOT NULL AND friend_of IS NOT NULL AND sent_by IS NOT NULL").groupBy(
+        F.col("friend_of").alias("profile"), "created").agg(
+        F.count_if(~own).alias("seen"), F.count_if(~own & (F.col("lex_sentiment") == 2)).alias("glad"),
+        F.count_if(~own & (F.col("lex_sentiment") == 0)).alias("sad"), F.count_if(own).alias("posts"),
+        *[F.count_if(own & (F.col("lex_sentiment") == k)).alias(name)
+          for k, name in enumerate(("negative", "neutral", "positive"))]).withColumn("day", F.to_date("created"))
+    # Latest first, so that the last own instant before a row is the next in time.
+    earlier = Window.partitionBy("profile", "day").orderBy(F.desc("created")).rowsBetween(
+        Window.unboundedPreceding, -1)
+    days = Window.partitionBy("profile").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    own_instant = F.when(F.col("posts") > 0, F.col("created"))
+    later = instants.groupBy("profile", "day").agg(F.min(own_instant).alias("first")).select(
+        "profile", "day", F.last("first", ignorenulls=True).over(days).alias("later"))
+    timelines = (instants.withColumn("next", F.last(own_instant, ignorenulls=True).over(earlier))
+                 .join(later, ["profile", "day"])
+                 .groupBy("profile", F.coalesce("next", "later").alias("created"))
+                 .agg(*[F.sum(name).alias(name) for name in ("seen", "glad", "sad")]))
+    mood = (F.when(F.coalesce("seen", F.lit(0)) == 0, "none").when(F.col("glad") > F.col("sad"), "positive")
+            .when(F.col("glad") < F.col("sad"), "negative").otherwise("neutral"))
+    return (instants.where("posts > 0").drop("seen", "glad", "sad").join(timelines, ["profile", "created"], "left")
+            .groupBy("profile", mood.alias("mood"))
+            .agg(*[F.sum(name).alias(name) for name in ("posts", "negative", "neutral", "positive")]))
+
+
+def next_post_contagion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the mood of the friends' posts that a profile saw since its last
+    post goes with the sentiment of its next one."""
+    return mood_before_own_posts(
+        scored_posts(spark, tables_dir).withColumn("created", so.created_time(F.col("date"))))
+
+
+NEXT_POST_CONTAGION_SQL = LEXICON_SQL + """,
+p AS (SELECT friend_of AS profile, sent_by = friend_of AS own, lex_sentiment AS class,
+             try_strptime(substr(date, 1, 19), '%Y-%m-%d %H:%M:%S') AS created
+      FROM lex WHERE friend_of IS NOT NULL AND sent_by IS NOT NULL),
+own AS (SELECT profile, created, lag(created) OVER (PARTITION BY profile ORDER BY created) AS previous
+        FROM (SELECT DISTINCT profile, created FROM p WHERE own AND created IS NOT NULL)),
+seen AS (SELECT o.profile, o.created, count(f.class) AS seen, count(*) FILTER (f.class = 2) AS glad,
+                count(*) FILTER (f.class = 0) AS sad
+         FROM own o LEFT JOIN p f ON f.profile = o.profile AND NOT f.own AND f.created < o.created
+              AND (o.previous IS NULL OR f.created >= o.previous) GROUP BY ALL)
+SELECT profile, CASE WHEN seen = 0 THEN 'none' WHEN glad > sad THEN 'positive' WHEN glad < sad THEN 'negative'
+                ELSE 'neutral' END AS mood,
+       count(*) AS posts, count(*) FILTER (class = 0) AS negative, count(*) FILTER (class = 1) AS neutral,
+       count(*) FILTER (class = 2) AS positive
+FROM p JOIN seen USING (profile, created) WHERE own GROUP BY ALL
+"""

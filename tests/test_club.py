@@ -17,6 +17,8 @@ CASES = [
     (club.bookings_natural_join, club.BOOKINGS_NATURAL_JOIN_SQL, False),
     (club.recommender_counts, club.RECOMMENDER_COUNTS_SQL, False),
     (club.facility_monthly_usage, club.FACILITY_MONTHLY_USAGE_SQL, False),
+    (club.member_referral_depth, club.MEMBER_REFERRAL_DEPTH_SQL, False),
+    (club.booking_weekday_hour, club.BOOKING_WEEKDAY_HOUR_SQL, False),
 ]
 
 

@@ -10,6 +10,7 @@ CASES = [
     (social.profile_daily_sentiment, social.PROFILE_DAILY_SENTIMENT_SQL),
     (social.timeline_daily_sentiment, social.TIMELINE_DAILY_SENTIMENT_SQL),
     (social.profile_timeline, social.PROFILE_TIMELINE_SQL),
+    (social.next_post_contagion, social.NEXT_POST_CONTAGION_SQL),
 ]
 
 
