@@ -8,8 +8,10 @@ shuffle) is left to adaptive execution, which sees its real size.
 
 from __future__ import annotations
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.functions.text import ngrams
 
@@ -53,15 +55,49 @@ def vocabulary(counts: DataFrame, n_docs: Column, min_df=1, term: str = "term")
         .select(term, "df", F.col("term_index").cast("int"))
 
 
-def tfidf_weights(counts: DataFrame, doc_col: str, n_docs: Column, term: str = "term") -> DataFrame:
-    """Smoothed idf ln((1 + N) / (1 + df)) + 1 times tf, L2-normalised per document."""
-    df = document_frequency(counts, term)
+def tfidf_weights(counts: DataFrame, doc_col: str, n_docs: Column, term: str = "term",
+                  known: DataFrame | None = None) -> DataFrame:
+    """Smoothed idf ln((1 + N) / (1 + df)) + 1 times tf, L2-normalised per document.
+
+    ``known`` (term, df) gives the terms and their document frequencies, by
+    default those of ``counts`` itself; other terms are ignored."""
+    df = known if known is not None else document_frequency(counts, term)
     idf = F.log((F.lit(1.0) + n_docs) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
     weighted = counts.join(df, term).withColumn("__w", F.col("n") * idf)
     norm = F.sqrt(F.sum(F.col("__w") * F.col("__w")).over(Window.partitionBy(doc_col)))
     return weighted.select(doc_col, term, (F.col("__w") / norm).alias("tfidf"))
 
 
+def sparse_features(docs: DataFrame, doc_col: str, weights: DataFrame, size: int, name: str = "features") -> DataFrame:
+    """``docs`` with a sparse vector of its (doc, term_index, weight) rows; a
+    document without any has a vector of zeros."""
+    entries = F.array_sort(F.collect_list(F.struct("term_index", "weight")))
+    grouped = weights.groupBy(doc_col).agg(entries.alias("__e"))
+    parts = {"type": F.lit(0), "size": F.lit(size),
+             "indices": F.coalesce("__e.term_index", F.array().cast("array<int>")),
+             "values": F.coalesce("__e.weight", F.array().cast("array<double>"))}
+    # The vector type is read from its JSON form, which keeps the work in Spark.
+    vector = F.from_json(F.to_json(F.struct(F.struct(*[c.alias(k) for k, c in parts.items()]).alias("v"))),
+                         T.StructType([T.StructField("v", VectorUDT())]))
+    return docs.join(grouped, doc_col, "left").withColumn(name, vector["v"]).drop("__e")
+
+
+def dictionary_forms(words: DataFrame, word: str = "word", least: int = 4) -> DataFrame:
+    """``word, lemma`` for every distinct word: the shortest word of ``least``
+    characters or more that it begins with, or itself.
+
+    Each word is looked up by its own beginnings, an equi-join, instead of
+    being compared with all others.
+    """
+    distinct = words.select(F.col(word).alias("word")).where("word IS NOT NULL").distinct()
+    starts = distinct.where(F.length("word") > least).select(
+        "word", F.explode(F.transform(F.sequence(F.lit(least), F.length("word") - 1),
+                                      lambda n: F.substr("word", F.lit(1), n))).alias("start"))
+    found = starts.join(distinct.select(F.col("word").alias("start")), "start").groupBy("word").agg(
+        F.min_by("start", F.length("start")).alias("lemma"))
+    return distinct.join(found, "word", "left").select("word", F.coalesce("lemma", "word").alias("lemma"))
+
+
 def frequency_cdf(counts: DataFrame, term: str = "term") -> DataFrame:
     """Per distinct document frequency: number of terms and the cumulative
     share (terms with df <= value, minus 1) / (V - 1)."""

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.hashing import md5_uniform
+from quarry.functions.stemming import porter_stem
 from quarry.functions.text import ENGLISH_STOP_WORDS, clean_tokens, word_tokens
-from quarry.operators import evaluate
+from quarry.operators import classify, evaluate
 from quarry.operators import naive_bayes as nb
 from quarry.operators import text as tx
-from quarry.session import scratch_path
+from quarry.session import cut_lineage, scratch_path
 from quarry.sources.tables import Tables
 
 SEED = 42
@@ -453,3 +454,41 @@ def normalized_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned tokens of each labelled post, reduced to light stems."""
     t = _tweets(spark, tables_dir)
     return tx.normalize_tokens(t, "tweet_id", clean_tokens(F.col("tweet")))
+
+
+def lemmatized_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every distinct cleaned word with its uses, its stem, and the dictionary
+    form of the stem.  Words are counted first, so each is stemmed once."""
+    tokens = _tweets(spark, tables_dir).select(F.explode(clean_tokens(F.col("tweet"))).alias("token"))
+    stems = tokens.groupBy("token").agg(F.count("*").alias("n")).withColumn("stem", porter_stem(F.col("token")))
+    forms = tx.dictionary_forms(_vectors(spark, tables_dir)).withColumnRenamed("word", "stem")
+    return stems.join(forms, "stem", "left").select("token", "n", "stem", F.coalesce("lemma", "stem").alias("lemma"))
+
+
+def text_weight_classifiers(spark: SparkSession, tables_dir: str, trees: int = 10, max_depth: int = 30,
+                            seed: int = SEED) -> DataFrame:
+    """Naive Bayes and a random forest on TF-IDF weights: their accuracy on the
+    training and test posts.  Terms and weights come from training posts only.
+    ``max_depth`` is the deepest that MLlib grows trees."""
+    docs = labelled_docs(spark, tables_dir).select("tweet_id", "tweet", "label", "is_train")
+    tokens = F.filter(word_tokens(F.col("tweet")), lambda w: ~w.isin(ENGLISH_STOP_WORDS))
+    sides = docs.drop("tweet")
+    counts = tx.term_counts(docs, "tweet_id", tokens).join(sides, "tweet_id")
+    training = sides.where("is_train")
+    n_docs = F.lit(training.count())
+    terms = cut_lineage(tx.vocabulary(counts.where("is_train"), n_docs))
+    weights = cut_lineage(tx.tfidf_weights(counts.select("tweet_id", "term", "n"), "tweet_id", n_docs,
+                                           known=terms.select("term", "df")).withColumnRenamed("tfidf", "n"))
+    bayes = nb.nb_score(weights, sides, *nb.fit(weights.join(training, "tweet_id"), training, [], 1.0), [], "tweet_id")
+
+    placed = weights.join(terms.select("term", "term_index"), "term").select(
+        "tweet_id", "term_index", F.col("n").alias("weight"))
+    rows = cut_lineage(tx.sparse_features(sides, "tweet_id", placed, max(1, terms.count()), classify.FEATURES)
+                       .withColumn(classify.LABEL, F.col("label").cast("double")))
+    forest = classify.random_forest(trees, max_depth, seed).fit(rows.where("is_train")).transform(rows)
+
+    columns = ["model", F.when(F.col("is_train"), "train").otherwise("test").alias("side"), "label", "prediction"]
+    scored = bayes.withColumn("model", F.lit("naive_bayes")).select(*columns).unionByName(
+        forest.withColumn("model", F.lit("random_forest")).select(*columns))
+    return scored.groupBy("model", "side").agg(
+        F.count("*").alias("posts"), F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"))

@@ -1,11 +1,14 @@
 import math
+from collections import Counter
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from quarry.functions.text import clean_tokens, word_tokens
+from quarry.operators import text as tx
 from quarry.plans import labelled_text as lt
 from tests.oracle_check import assert_same
 
@@ -180,3 +183,38 @@ def test_lemma_table_keeps_order(spark):
     lemmas = spark.createDataFrame([("mice", "mouse"), ("run", "run")], "word string, lemma string")
     got = {r.d: r.tokens for r in normalize_tokens(docs, "d", F.col("toks"), lemmas).collect()}
     assert got == {1: ["mouse", "run", "cat"], 2: []}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_lemmatized_vocabulary(spark, data_dir, folder):
+    tables = f"{data_dir}/{folder}"
+    rows = lt.lemmatized_vocabulary(spark, tables).collect()
+    tokens = [t for r in lt.clean_text(spark, tables).collect() for t in r.tokens]
+    assert {r.token: r.n for r in rows} == Counter(tokens) and len(rows) == len(set(tokens))
+    words = {r.word for r in spark.read.parquet(f"{tables}/word_vectors.parquet").collect()}
+    for row in rows:
+        starts = [row.stem[:k] for k in range(4, len(row.stem)) if row.stem[:k] in words]
+        assert row.lemma == (starts[0] if row.stem in words and starts else row.stem)
+
+
+def test_text_weight_classifiers(spark, sf001):
+    rows = {(r.model, r.side): r for r in lt.text_weight_classifiers(spark, sf001).collect()}
+    assert set(rows) == {(m, s) for m in ("naive_bayes", "random_forest") for s in ("train", "test")}
+    docs = lt.labelled_docs(spark, sf001).toPandas()
+    for side, known in (("train", docs.is_train), ("test", ~docs.is_train)):
+        share = docs.label[known].mean()
+        for model in ("naive_bayes", "random_forest"):
+            assert rows[model, side].posts == known.sum() and 0 <= rows[model, side].accuracy <= 1
+            # As good as always naming the more frequent label, give or take chance.
+            assert rows[model, side].accuracy > max(share, 1 - share) - 0.1
+
+
+def test_weights_know_training_terms_only(spark):
+    # Made-up counts; "new" is in no training document.
+    counts = spark.createDataFrame([(1, "a", 1), (1, "new", 5), (2, "new", 1)], "doc long, term string, n long")
+    known = spark.createDataFrame([("a", 3), ("b", 1)], "term string, df long")
+    weights = tx.tfidf_weights(counts, "doc", F.lit(4), known=known)
+    assert [tuple(r) for r in weights.collect()] == [(1, "a", 1.0)]
+    placed = weights.select("doc", F.lit(7).alias("term_index"), F.col("tfidf").alias("weight"))
+    found = dict(tx.sparse_features(counts.select("doc").distinct(), "doc", placed, 9).collect())
+    assert found == {1: Vectors.sparse(9, {7: 1.0}), 2: Vectors.sparse(9, {})}
