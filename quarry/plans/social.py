@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import social as so
+from quarry.session import scratch_path
+from quarry.sources.archive import read_column_archive, write_column_archive
 from quarry.sources.tables import Tables
 
 
@@ -205,13 +207,11 @@ def approx_distinct_authors(spark: SparkSession, tables_dir: str, rsd: float = 0
 
 
 def tweet_archive_roundtrip(spark: SparkSession, tables_dir: str, archive_dir: str | None = None) -> DataFrame:
-    """Archive the post table as column-to-row JSON (rows numbered by
-    (friend_of, id)) and reload it into typed columns."""
-    from quarry.session import scratch_path
-    from quarry.sources.archive import read_column_archive, write_column_archive
+    """Archive the post table as column-to-row JSON, one object per
+    profile (rows numbered by (friend_of, id)), and reload it into typed columns."""
     path = archive_dir or scratch_path(spark, "posts-archive")
     table = posts_table(spark, tables_dir)
-    write_column_archive(table, path, [F.col("friend_of").asc_nulls_first(), F.col("id")])
+    write_column_archive(table, path, "friend_of", [F.col("friend_of").asc_nulls_first(), F.col("id")])
     return read_column_archive(spark, path, table.schema)
 
 
