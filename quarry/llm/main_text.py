@@ -14,9 +14,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)(?:>|\Z)",
-                     re.DOTALL)
-_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
+# Quotes only count where a value starts; elsewhere they are letters like others.
+_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>?"
+                     r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]++|=\s*+(?:\"[^\"]*\"|'[^']*')?)*+)(?:>|\Z)", re.DOTALL)
+_ATTRIBUTE = re.compile(r"""([^\s=/"'>]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*)))?""")
 _PUNCTUATION = re.compile(r"[.,;:!?、。，]")
 
 # Elements whose content is not HTML text.
@@ -52,6 +53,8 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 THRESHOLD = 0.8
 # Part of the content's characters that its container must hold.
 _SHARE = 0.8
+# Elements nested deeper than this become neighbours, as in browsers.
+_DEEPEST = 256
 
 
 @dataclass
@@ -59,7 +62,10 @@ class Element:
     tag: str
     parent: Element | None
     aside: int
-    path: str
+    # A number for the tags from the root to the element, and whether one of
+    # them is a link.
+    path: int
+    linked: bool
     depth: int
 
 
@@ -101,8 +107,8 @@ def _inside(element: Element | None, *tags: str) -> bool:
 def text_blocks(html: str) -> list[Block]:
     """The text of a page in blocks, each with its innermost element.  Tags may
     be left open, closed twice or cut off."""
-    current = Element("", None, 0, "", 0)
-    blocks = [Block(current)]
+    current = Element("", None, 0, 0, False, 0)
+    blocks, paths = [Block(current)], {}
 
     def leave(tags: set[str], barriers: set[str]) -> None:
         nonlocal current
@@ -119,7 +125,7 @@ def text_blocks(html: str) -> list[Block]:
             if not blocks[-1].pieces:
                 blocks[-1].element = current
             blocks[-1].pieces.append(text)
-            if _inside(current, "a"):
+            if current.linked:
                 blocks[-1].linked += len(text)
 
     place = 0
@@ -145,9 +151,11 @@ def text_blocks(html: str) -> list[Block]:
                 end = re.compile(rf"</{re.escape(tag)}[^>]*>?", re.IGNORECASE).search(html, place)
                 place = end.end() if end else len(html)
             else:
-                current = Element(tag, current, _aside(tag, attributes, current), f"{current.path}/{tag}",
-                                  current.depth + 1)
-    if not html[place:].lstrip().startswith("<"):
+                parent = current.parent if current.depth >= _DEEPEST else current
+                path = paths.setdefault((parent.path, tag), len(paths) + 1)
+                current = Element(tag, parent, _aside(tag, attributes, parent), path, parent.linked or tag == "a",
+                                  parent.depth + 1)
+    if html[place:].strip() not in ("<", "</"):
         add(html[place:])
     return [block for block in blocks if block.pieces and block.text]
 

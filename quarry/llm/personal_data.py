@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -81,12 +83,16 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 def _neighbours(text: str, spans: list[tuple[int, int, int]], hashes: WordHashes) -> list[dict]:
     """Terms around each span, outside all spans."""
     found = []
+    starts = [start for start, _, _ in spans]
+    # The furthest end of the spans up to each one.
+    ends = list(accumulate((end for _, _, end in spans), max))
     for start, _, end in spans:
         entity = np.uint64(hashes[text[start:end].lower().encode()]).astype(np.int64)
         low, high = max(0, start - REACH), end + REACH
         surrounding = np.uint64(hashes[text[low:high].encode()]).astype(np.int64)
         for match in _TERM.finditer(text, low, high):
-            inside = any(match.start() < e and s < match.end() for s, _, e in spans)
+            before = bisect_left(starts, match.end())
+            inside = before > 0 and ends[before - 1] > match.start()
             cut = match.start() == low > 0 or match.end() == high
             if not inside and not cut:
                 term = np.uint64(hashes[match[0].lower().encode()]).astype(np.int64)

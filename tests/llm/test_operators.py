@@ -4,6 +4,7 @@ versions of what it computes."""
 import hashlib
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -109,6 +110,27 @@ def test_main_text():
     assert [main_text.main_text(t) for t in (None, "", "<p", "plain")] == ["", "", "", "plain"]
 
 
+def test_main_text_of_careless_markup():
+    assert main_text.main_text("<p class=x'>It isn't lost.</p><p id=\"a>b\">Nor is this.</p>") == (
+        "It isn't lost.\nNor is this.")
+    assert main_text.main_text("<p>Children of</p><5 years") == "Children of\n<5 years"
+    assert main_text.main_text("<p title=\"open>All the text.</p>") == "All the text."
+    started = time.monotonic()
+    for tag in ("font", "div", "a"):
+        text = main_text.main_text("<article>" + f"<{tag}>word " * 20_000)
+        assert text.split() == ["word"] * 20_000
+    assert time.monotonic() - started < 60
+
+
+def test_neighbours_of_many_addresses():
+    # Made-up addresses; the time must not grow with the square of their number.
+    text, started = " ".join(f"name{k} x{k}@ex.org" for k in range(20_000)), time.monotonic()
+    spans = personal_data.base_spans(text)
+    found = personal_data._neighbours(text, spans, shingles.WordHashes())
+    assert len(spans) == 20_000 and {text[t["start"]:][:4] for t in found} == {"name"}
+    assert time.monotonic() - started < 30
+
+
 @pytest.mark.parametrize("wrapper", [
     "div class='content-sidebar-wrap'", "div class=no-sidebar", "form action=/", "div aria-hidden='false'",
     "div style='overflow:hidden'", "div data-id='nav'"])
