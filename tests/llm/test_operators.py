@@ -183,6 +183,33 @@ def test_mix_comes_near_its_targets(spark):
     assert mixing.mixing_plan(docs.limit(0), weights.limit(0)).count() == 0
 
 
+def test_mix_equals_a_plain_merge_of_the_queues(spark):
+    # Repeated rows, one text that half of a source repeats, and a column named like one used inside.
+    pick = random.Random(4)
+    rows = [(k, "w " * pick.choice([0, 1, 5, 40]), pick.choice("ab"), "x") for k in range(300)]
+    rows += rows[:40] + [(900, "w w w", "b", "x")] * 151
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, copies string")
+    weights = mixing.cycled_weights(docs, "source")
+    plan = mixing.mixing_plan(docs, weights).toPandas()
+    weight, queue = {"a": 1, "b": 2}, []
+    for source, group in plan.groupby("source"):
+        before, total = 0, group["size"].sum()
+        for row in group.sort_values(["order_key", "doc_id"]).itertuples():
+            queue += [((before + row.size / 2 + turn * total) / weight[source], row.order_key, row.size, row.doc_id)
+                      for turn in range(3)]
+            before += row.size
+    taken, total = {}, 0
+    for _, _, size, doc_id in sorted(queue):
+        if size and total + size / 2 <= plan["size"].sum():
+            taken[doc_id] = taken.get(doc_id, 0) + 1
+        total += size
+    words = plan[plan["size"] > 0]
+    assert {k: v for k, v in words.groupby("doc_id").copies.sum().items() if v} == taken
+    mixed = mixing.mixed_documents(docs, weights)
+    assert mixed.columns == docs.columns
+    assert dict(mixed.where("text <> ''").groupBy("doc_id").count().collect()) == taken
+
+
 def test_personal_data_matches_plain_patterns():
     patterns = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"]
     pick = random.Random(1)
