@@ -25,6 +25,9 @@ EDIT_RATE = 0.08
 SHORT = 40
 # Text of benchmark items that one pass over the documents looks for.
 BLOCK_BYTES = 4_000_000
+# Longer texts are searched in overlapping pieces of this many characters.
+PIECE = 100_000
+_PORTION = 2_000_000
 _TABLE_BITS = 22
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -64,11 +67,39 @@ class BenchmarkBlock:
             all_grams[order], return_index=True, return_counts=True)
         self.table = np.zeros(1 << _TABLE_BITS, bool)
         self.table[self.grams >> np.uint64(64 - _TABLE_BITS)] = True
+        # An item and its edits lie within one piece of a long text.
+        self.overlap = int((self.lengths + self.budgets).max()) + 1
+        self.piece = max(PIECE, 4 * self.overlap)
 
     def passages(self, whole: str | None) -> Iterator[tuple[int, int, int, int]]:
         """``(item_id, start, end, edits)`` of each item found in a text, by
         places in its plain form."""
-        text, borders = plain(whole), None
+        text = plain(whole)
+        best: dict[int, tuple[int, int, int]] = {}
+        borders = None
+        for first in range(0, max(1, len(text) - self.overlap), self.piece - self.overlap):
+            piece = text[first:first + self.piece]
+            for which, low, high in self._candidates(piece):
+                length, budget = int(self.lengths[which]), int(self.budgets[which])
+                if length >= SHORT:
+                    edits, end = banded_edits(self.texts[which], piece, low * (budget + 1),
+                                              (high - low + 2) * (budget + 1))
+                    if edits <= budget and (which not in best or edits < best[which][2]):
+                        best[which] = (max(0, first + end - length), first + end, edits)
+                    continue
+                for start in range(max(0, low), high + 1):
+                    if which in best:
+                        break
+                    if piece[start:start + length] == self.texts[which]:
+                        borders = _word_borders(whole) if borders is None else borders
+                        if borders[first + start] and borders[first + start + length]:
+                            best[which] = (first + start, first + start + length, 0)
+        for which, (start, end, edits) in best.items():
+            yield self.ids[which], start, end, edits
+
+    def _candidates(self, text: bytes) -> Iterator[tuple[int, int, int]]:
+        """``(item, first band, last band)`` of neighbouring diagonal bands that
+        share enough q-grams with an item."""
         if len(text) < Q:
             return
         grams = _grams(text)
@@ -78,34 +109,33 @@ class BenchmarkBlock:
         at, rank = at[known], rank[known]
         if not len(at):
             return
+        offset = int(self.lengths.max()) + 1
+        width = len(text) + 2 * offset
+        # A repetitive text meets a repetitive item on very many diagonals, so
+        # shared q-grams are counted in portions.
+        portions = np.cumsum(self.counts[rank]) // _PORTION
+        counted = [self._shared(at[part], rank[part], width, offset)
+                   for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(portions)) + 1)]
+        keys, shared = counted[0]
+        if len(counted) > 1:
+            keys, place = np.unique(np.concatenate([k for k, _ in counted]), return_inverse=True)
+            shared = np.bincount(place, np.concatenate([c for _, c in counted]))
+        keys = keys[shared >= self.least[keys // width]]
+        for run in np.split(keys, np.flatnonzero(np.diff(keys) > 1) + 1):
+            if len(run):
+                low = int(run[0] % width) - offset
+                yield int(run[0] // width), low, low + len(run) - 1
+
+    def _shared(self, at: np.ndarray, rank: np.ndarray, width: int, offset: int) -> tuple[np.ndarray, np.ndarray]:
+        """Items and bands as one number each, and how many q-grams they share."""
         repeats = self.counts[rank]
         entry = np.repeat(self.firsts[rank] - np.cumsum(repeats) + repeats, repeats) + np.arange(repeats.sum())
         item = self.items[entry]
         # Bands of two steps overlap by one step, so the diagonals of any
         # alignment within the budget share a band.
-        step = self.budgets[item] + 1
-        band = (np.repeat(at, repeats) - self.places[entry]) // step
-        width = len(text) + 2 * int(self.lengths.max()) + 2
-        offset = int(self.lengths.max()) + 1
-        keys = np.concatenate([item * width + band + offset, item * width + band - 1 + offset])
-        keys, shared = np.unique(keys, return_counts=True)
-        enough = shared >= self.least[keys // width]
-        best: dict[int, tuple[int, int, int]] = {}
-        for key in keys[enough]:
-            which, low = int(key // width), int(key % width) - offset
-            if self.lengths[which] < SHORT:
-                end = low + int(self.lengths[which])
-                if which not in best and low >= 0 and text[low:end] == self.texts[which]:
-                    borders = _word_borders(whole) if borders is None else borders
-                    if borders[low] and borders[end]:
-                        best[which] = (low, end, 0)
-                continue
-            size = int(self.budgets[which]) + 1
-            edits, end = banded_edits(self.texts[which], text, low * size, 2 * size)
-            if edits <= self.budgets[which] and (which not in best or edits < best[which][2]):
-                best[which] = (max(0, end - int(self.lengths[which])), end, edits)
-        for which, (start, end, edits) in best.items():
-            yield self.ids[which], start, end, edits
+        band = (np.repeat(at, repeats) - self.places[entry]) // (self.budgets[item] + 1)
+        keys = item * width + band + offset
+        return np.unique(np.concatenate([keys, keys - 1]), return_counts=True)
 
 
 def banded_edits(item: bytes, text: bytes, low: int, width: int) -> tuple[int, int]:

@@ -167,6 +167,22 @@ def test_toxicity_of_pairs_of_words(spark):
     assert all(r.predicted == (r.doc_id ^ r.doc_id // 2) % 2 for r in found)
 
 
+def test_benchmark_items_in_long_and_repetitive_texts(monkeypatch):
+    monkeypatch.setattr(decontamination, "PIECE", 1000)
+    monkeypatch.setattr(decontamination, "_PORTION", 500)
+    item, short = "".join(words(11, 24)), "".join(words(12, 3))
+    block = decontamination.BenchmarkBlock([1, 2, 3], [item.encode(), short.encode(), b"0" * 60])
+    filler = "".join(words(13, 900, "mnopqr"))
+    edited = item[:40] + "x" + item[41:90] + item[92:]
+    for place in range(0, 2200, 37):
+        text = f"{filler[:place]}{edited} {filler[place:]} {short}"
+        found = {i: (start, edits) for i, start, _, edits in block.passages(text)}
+        assert set(found) == {1, 2} and found[1][1] <= 3 and abs(found[1][0] - place) <= 2, place
+        assert found[2] == (len(filler) + len(edited), 0)
+    assert list(block.passages("0" * 5000)) == [(3, 0, 60, 0)]
+    assert list(block.passages("0" * 50)) == [] == list(block.passages(None))
+
+
 def test_mix_comes_near_its_targets(spark):
     rows = [(k, "w " * (1 + k % 7), ["a", "b", None, "c"][min(3, k % 10)]) for k in range(2000)]
     docs = spark.createDataFrame(rows + [(5000, None, "a"), (5001, "", "empty")],
