@@ -160,3 +160,31 @@ def normal_upper_tail(z: Column) -> Column:
 @F.pandas_udf(T.DoubleType())
 def normal_quantile_udf(p: pd.Series) -> pd.Series:
     return _nullable(normal_ppf)(p)
+
+
+def skewness_score(skewness: Column, n: Column) -> Column:
+    """Standard normal score of the skewness of ``n`` normal values.
+
+    The skewness of normal samples follows an inverse hyperbolic sine curve
+    whose variance and excess kurtosis are known for each size (D'Agostino 1970).
+    """
+    variance = 6 * (n - 2) / ((n + 1) * (n + 3))
+    excess = 36 * (n - 7) * (n * n + 2 * n - 5) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
+    spread = F.sqrt(2 * excess + 4) - 1
+    return F.asinh(skewness * F.sqrt((spread - 1) / (2 * variance))) * F.sqrt(2 / F.log(spread))
+
+
+def kurtosis_score(excess: Column, n: Column) -> Column:
+    """Standard normal score of the excess kurtosis of ``n`` normal values.
+
+    The standardised kurtosis is matched by its skewness to a scaled inverse
+    chi-square variable, whose cube root is nearly normal (Anscombe and Glynn
+    1983).
+    """
+    mean = -6 / (n + 1)
+    variance = 24 * n * (n - 2) * (n - 3) / (F.pow(n + 1, 2) * (n + 3) * (n + 5))
+    asymmetry = 6 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * F.sqrt(
+        6 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
+    freedom = 6 + 8 / asymmetry * (2 / asymmetry + F.sqrt(1 + 4 / F.pow(asymmetry, 2)))
+    scaled = F.try_divide(1 - 2 / freedom, 1 + (excess - mean) * F.sqrt(2 / (variance * (freedom - 4))))
+    return (1 - 2 / (9 * freedom) - F.cbrt(scaled)) * F.sqrt(9 * freedom / 2)

@@ -27,7 +27,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.functions.distributions import normal_upper_tail, t_quantile_udf, t_two_sided_p_udf
+from quarry.functions.distributions import (kurtosis_score, normal_upper_tail, skewness_score, t_quantile_udf,
+                                            t_two_sided_p_udf)
 from quarry.operators.ranking import seeded_rank
 
 
@@ -102,45 +103,22 @@ def ttest_welch(df: DataFrame, group_col: str, x: str) -> DataFrame:
 
 
 def normality_test(df: DataFrame, group_cols: Sequence[str], x: str) -> DataFrame:
-    """D'Agostino-Pearson omnibus K^2 from population skewness and kurtosis.
+    """Omnibus test of normality from population skewness and excess kurtosis.
 
-    Skewness is transformed as in D'Agostino (1970) and kurtosis as in
-    Anscombe and Glynn (1983); p is the chi-square(2) tail exp(-K^2 / 2).
+    Each is turned into a standard normal score; the sum of both squares is
+    ``k2``, and ``p`` its chi-square tail with two degrees of freedom.  Groups
+    of fewer than 8 values, or of equal values, have neither.
     """
-    v = F.col(x).cast("double")
-    # Spark's skewness and kurtosis are the population moment ratios (kurtosis
-    # in excess form), computed with a numerically stable one-pass update.
-    cm = df.filter(v.isNotNull()).groupBy(*group_cols).agg(
-        F.count(v).alias("n"), F.var_pop(v).alias("__m2"),
-        F.skewness(v).alias("__skew"), F.kurtosis(v).alias("__exkurt"))
-    n = F.col("n").cast("double")
-    ok = (F.col("n") >= 8) & (F.col("__m2") > 0)
-    skew = F.col("__skew")
-    kurt = F.col("__exkurt") + 3
-    # skewness transform
-    y = skew * F.sqrt((n + 1) * (n + 3) / (6.0 * (n - 2)))
-    beta2 = 3.0 * (n * n + 27 * n - 70) * (n + 1) * (n + 3) / ((n - 2) * (n + 5) * (n + 7) * (n + 9))
-    w2 = -1 + F.sqrt(2 * (beta2 - 1))
-    delta = 1 / F.sqrt(0.5 * F.log(w2))
-    alpha = F.sqrt(2.0 / (w2 - 1))
-    z1 = delta * F.log(y / alpha + F.sqrt((y / alpha) ** 2 + 1))
-    # kurtosis transform
-    e = 3.0 * (n - 1) / (n + 1)
-    varb2 = 24.0 * n * (n - 2) * (n - 3) / ((n + 1) * (n + 1) * (n + 3) * (n + 5))
-    xk = (kurt - e) / F.sqrt(varb2)
-    sqrtbeta1 = 6.0 * (n * n - 5 * n + 2) / ((n + 7) * (n + 9)) * \
-        F.sqrt(6.0 * (n + 3) * (n + 5) / (n * (n - 2) * (n - 3)))
-    a = 6.0 + 8.0 / sqrtbeta1 * (2.0 / sqrtbeta1 + F.sqrt(1 + 4.0 / (sqrtbeta1 * sqrtbeta1)))
-    term1 = 1 - 2 / (9.0 * a)
-    denom = 1 + xk * F.sqrt(2 / (a - 4.0))
-    term2 = F.signum(denom) * F.cbrt((1 - 2.0 / a) / F.abs(denom))
-    z2 = (term1 - term2) / F.sqrt(2 / (9.0 * a))
-    k2 = z1 * z1 + z2 * z2
-    return cm.select(*group_cols, "n",
-                     F.when(F.col("__m2") > 0, skew).alias("skewness"),
-                     F.when(F.col("__m2") > 0, kurt - 3).alias("kurtosis"),
-                     F.when(ok, k2).alias("k2"),
-                     F.when(ok, F.exp(-k2 / 2)).alias("p"))
+    values = F.col(x).cast("double")
+    shape = df.filter(values.isNotNull()).groupBy(*group_cols).agg(
+        F.count(values).alias("n"), F.skewness(values).alias("skewness"), F.kurtosis(values).alias("kurtosis"),
+        (F.var_pop(values) > 0).alias("__varies"))
+    size = F.col("n").cast("double")
+    k2 = F.pow(skewness_score(F.col("skewness"), size), 2) + F.pow(kurtosis_score(F.col("kurtosis"), size), 2)
+    tested = shape.withColumn("k2", F.when((F.col("n") >= 8) & F.col("__varies"), k2))
+    return tested.select(
+        *group_cols, "n", *[F.when(F.col("__varies"), F.col(c)).alias(c) for c in ("skewness", "kurtosis")],
+        "k2", F.exp(-F.col("k2") / 2).alias("p"))
 
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], x: str,

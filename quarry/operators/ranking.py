@@ -117,6 +117,18 @@ def global_rank(df: DataFrame, order_col: str, rank_name: str = "rank0",
     return rank_with_buckets(bucketed, [], b, [F.col(order_col)], rank_name).drop(b)
 
 
+def equal_groups(df: DataFrame, order_cols: Sequence, groups: int, name: str = "group_no") -> DataFrame:
+    """Cut the rows, sorted by ``order_cols``, into ``groups`` consecutive groups
+    numbered from 1.  Their sizes differ by one at most, larger ones first; rows
+    that tie may fall into different groups."""
+    numbered = row_numbers(df, order_cols, "__place")
+    small, larger = divmod(numbered.count(), groups)
+    rest = F.col("__place") - larger * (small + 1)
+    group = F.when(rest < 0, F.floor(F.col("__place") / (small + 1))).otherwise(
+        larger + F.floor(rest / max(small, 1)))
+    return numbered.withColumn(name, (group + 1).cast("int")).drop("__place")
+
+
 def row_numbers(df: DataFrame, order_cols: Sequence, name: str = "row_number") -> DataFrame:
     """0-based position of every row in the total order ``order_cols``.
 

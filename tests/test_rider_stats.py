@@ -89,7 +89,7 @@ def test_normality_statistic(spark):
     m2, m3, m4 = (d ** 2).mean(), (d ** 3).mean(), (d ** 4).mean()
     assert math.isclose(r.skewness, m3 / m2 ** 1.5, rel_tol=1e-9)
     assert math.isclose(r.kurtosis, m4 / m2 ** 2 - 3, rel_tol=1e-9)
-    assert r.k2 > 0 and 0 < r.p < 1
+    assert math.isclose(r.k2, 12.8718124, rel_tol=1e-8) and math.isclose(r.p, math.exp(-r.k2 / 2), rel_tol=1e-9)
 
 
 def test_gamma_posterior(spark, sf001):

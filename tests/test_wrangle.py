@@ -1,6 +1,10 @@
+import json
+
 from pyspark.sql import functions as F
 
 from quarry.operators import wrangle
+from quarry.operators.ranking import equal_groups
+from quarry.sources import files
 
 
 def test_not_equal_keeps_missing(spark):
@@ -35,3 +39,34 @@ def test_union_tagged_and_natural_join(spark):
     j = wrangle.natural_join(a, c).collect()
     assert [(r.k, r.a, r.z) for r in j] == [(1, "x", 7)]
     assert wrangle.add_constant(a, "one", 1).select(F.sum("one")).first()[0] == 1
+
+
+def test_equal_groups_over_ties(spark):
+    # Made-up scores with many ties; also fewer rows than groups.
+    df = spark.range(47).select("id", (F.col("id") % 3).alias("score"))
+    rows = equal_groups(df, [F.desc("score")], 10).collect()
+    sizes = [sum(r.group_no == g for r in rows) for g in range(1, 11)]
+    assert sizes == [5] * 7 + [4] * 3
+    ordered = sorted(rows, key=lambda r: r.group_no)
+    assert all(a.score >= b.score for a, b in zip(ordered, ordered[1:]) if a.group_no < b.group_no)
+    assert sorted(r.group_no for r in equal_groups(df.limit(3), ["id"], 10).collect()) == [1, 2, 3]
+    assert equal_groups(df.limit(0), ["id"], 10).count() == 0
+
+
+def test_json_array_read_by_lines(spark, tmp_path):
+    # Made-up records: brackets, commas and breaks inside texts; separators on either side.
+    texts = ["plain", "a},{b", "[x],", 'quo"te\nnext', " , ", None]
+    records = [json.dumps({"k": k} | ({"t": t} if t is not None else {})) for k, t in enumerate(texts * 50)]
+    (tmp_path / "a.json").write_text("[" + ",\n".join(records[:150]) + "\n")
+    (tmp_path / "b.json").write_text("," + "\n, ".join(records[150:]) + "\n]\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        read = files.read_json_array_lines(spark, str(tmp_path), "k long, t string")
+        assert read.rdd.getNumPartitions() > 5
+        assert sorted(map(tuple, read.collect())) == list(enumerate(texts * 50))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    (tmp_path / "empty").mkdir()
+    (tmp_path / "empty" / "c.json").write_text("[\n]")
+    assert files.read_json_array_lines(spark, str(tmp_path / "empty"), "k long").count() == 0
