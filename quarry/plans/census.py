@@ -75,13 +75,17 @@ def census_distinct_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, exact distinct non-null values and nulls per column, and a '*' row
     for distinct whole records."""
     df = _census(spark, tables_dir)
-    cols = df.columns
-    agg = df.agg(F.count(F.lit(1)).alias("__rows"),
-                 *[F.count_distinct(F.col(c)).alias(f"__d{i}") for i, c in enumerate(cols)],
-                 *[F.count(F.col(c)).alias(f"__n{i}") for i, c in enumerate(cols)])
-    entries = [(F.lit(c), F.col("__rows"), F.col(f"__d{i}"), F.col("__rows") - F.col(f"__n{i}"))
-               for i, c in enumerate(cols)]
-    per_col = agg.select(_stack(entries, ["column", "rows", "distinct", "nulls"]))
+    # Adding zero makes both zeros one value.
+    texts = {f.name: (F.col(f.name) + 0.0 if f.dataType == T.DoubleType() else F.col(f.name)).cast("string")
+             for f in df.schema.fields}
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), text.alias("value")) for c, text in texts.items()])
+    # Equal cells meet inside each task, before anything moves.
+    values = df.select(F.explode(cells).alias("cell")).groupBy("cell.column", "cell.value").agg(
+        F.count(F.lit(1)).alias("n"))
+    no_rows = spark.createDataFrame([(c, None, 0) for c in df.columns], "column string, value string, n long")
+    per_col = values.unionByName(no_rows).groupBy("column").agg(
+        F.sum("n").alias("rows"), F.count("value").alias("distinct"),
+        F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"))
     whole = df.distinct().agg(F.count(F.lit(1)).alias("distinct"))
     rows = df.select(F.count(F.lit(1))).scalar()
     star = whole.select(F.lit("*").alias("column"), rows.alias("rows"), "distinct",
