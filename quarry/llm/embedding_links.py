@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -14,11 +15,14 @@ from quarry.llm.components import connected_components
 from quarry.llm.small_world import BATCH, build_graph, search_graph
 from quarry.llm.storage import written
 
-SHARD_VECTORS = 50_000
+# Bytes of vectors in a shard: 49,000 vectors of 64 components.
+SHARD_BYTES = 24 << 20
 LEAST_SHARDS = 4
 FIRST_WIDTH = 24
 # Vectors of each shard whose links are also found by comparing with all.
 AUDITED = 64
+# Cosines held together when vectors are compared with a whole shard.
+_COMPARED = 1 << 21
 # Cosines this close to the threshold are taken again in double precision.
 _MARGIN = 1e-5
 
@@ -76,11 +80,13 @@ def _linked(threshold: float) -> Callable:
         exact, wanted = _units(pickle.loads(row["vectors"])), _units(pickle.loads(row["query_vectors"]))
         vectors, queries, graph = exact.astype(np.float32), wanted.astype(np.float32), pickle.loads(row["graph"])
 
-        def scan(part: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        def scan(part: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
             """Links of some queries by comparing them with the whole shard."""
-            near = queries[part] @ vectors.T
-            rows, found = np.nonzero(near >= threshold - _MARGIN)
-            return hits(wanted, exact, near[rows, found], part[rows], found)
+            step = max(1, _COMPARED // len(vectors))
+            for some in (part[start:start + step] for start in range(0, len(part), step)):
+                near = queries[some] @ vectors.T
+                rows, found = np.nonzero(near >= threshold - _MARGIN)
+                yield hits(wanted, exact, near[rows, found], some[rows], found)
 
         def beam(part: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
             """Links by search, and the queries whose beam held nothing but links."""
@@ -93,10 +99,10 @@ def _linked(threshold: float) -> Callable:
 
         # Widen the beam until it finds every link of the audited vectors.
         audited = np.unique(np.linspace(0, len(queries) - 1, AUDITED).astype(int))
-        expected, width = len(scan(audited)[0]), FIRST_WIDTH
+        expected, width = sum(len(rows) for rows, _ in scan(audited)), FIRST_WIDTH
         while width < len(vectors):
             rows, _, full = beam(audited, width)
-            if len(rows) + (len(scan(full)[0]) if len(full) else 0) >= expected:
+            if len(rows) + sum(len(more) for more, _ in scan(full)) >= expected:
                 break
             width *= 2
 
@@ -105,7 +111,7 @@ def _linked(threshold: float) -> Callable:
         links, forest = np.zeros(len(names), np.int64), _Forest(len(names))
         for start in range(0, len(queries), BATCH):
             rows, found, full = beam(np.arange(start, min(len(queries), start + BATCH)), width)
-            for rows, found in [(rows, found), *([scan(full)] if len(full) else [])]:
+            for rows, found in chain([(rows, found)], scan(full)):
                 apart = others[rows] != ids[found]
                 rows, found = rows[apart], found[apart]
                 np.add.at(links, theirs[rows], copies[found])
@@ -122,15 +128,16 @@ def _linked(threshold: float) -> Callable:
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector_column: str = "embedding",
-                           threshold: float = 0.95, shard_vectors: int = SHARD_VECTORS) -> DataFrame:
+                           threshold: float = 0.95, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Link vectors by cosine and group them.
 
     Returns one row per input row: ``id_column``, ``n_links`` (other vectors
     with a cosine of ``threshold`` or more), ``component_id`` (smallest id
     reachable over links) and ``kept`` (whether the row's id is that id).
 
-    Equal vectors are merged first.  Each shard gets a navigable small-world
-    graph, and every vector searches every shard.  Beams are widened until they
+    Equal vectors are merged first.  Shards are sized by bytes.  Each gets a
+    navigable small-world graph, and every vector searches every shard: a task
+    holds one shard's graph and the vectors of one other.  Beams are widened until they
     find all links of audited vectors; a vector whose beam holds nothing but
     links is compared with its whole shard.  Tasks return link counts and a
     spanning forest, never all pairs of a dense group.
@@ -148,13 +155,15 @@ def near_duplicate_vectors(vectors: DataFrame, id_column: str = "vec_id", vector
     usable = usable.where(F.size("embedding") == (length["length"] if length else 0)).distinct()
     distinct = written(usable.groupBy("embedding").agg(F.min("row_id").alias("id"), F.count("*").alias("copies")),
                        "distinct-vectors")
-    shards = max(LEAST_SHARDS, -(-distinct.count() // shard_vectors))
+    shards = max(LEAST_SHARDS, -(-distinct.count() * (length["length"] if length else 0) * 8 // shard_bytes))
     index = written(
         distinct.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int"))
-        .groupBy("shard").applyInArrow(_indexed, _INDEX), "vector-index")
-    queries = index.select(F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"),
-                           F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
-    found = written(queries.join(index, "shard").repartition(shards * shards)
+        .repartitionByRange(shards, "shard").groupBy("shard").applyInArrow(_indexed, _INDEX), "vector-index")
+    # One shard per partition, so that each pair of shards is a task of its own
+    # and no pair is ever stored.
+    index = index.repartitionByRange(shards, "shard")
+    queries = index.select(F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors"))
+    found = written(queries.crossJoin(index.hint("shuffle_replicate_nl"))
                     .mapInArrow(_linked(threshold), _FOUND), "vector-links")
 
     links = found.groupBy("id").agg(F.sum("links").alias("links"))

@@ -101,6 +101,16 @@ def test_vector_groups_match_all_pairs(spark):
     assert all(got[k] == (0, k, True) for k in range(9001, 9005)) and got[None] == (0, None, True)
 
 
+def test_vector_shards_of_any_size_find_the_same_links(spark):
+    """Made-up vectors around a few centres, in shards of about thirty."""
+    random = np.random.default_rng(3)
+    vectors = np.repeat(random.normal(size=(40, 12)), 9, axis=0) + random.normal(size=(360, 12)) * 0.08
+    rows = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    few, many = (sorted(embedding_links.near_duplicate_vectors(rows, shard_bytes=size).collect())
+                 for size in (1 << 20, 30 * 12 * 8))
+    assert few == many and any(row.n_links for row in few)
+
+
 def test_main_text():
     page = ("<html><head><title>T</title></head><body><nav><a href=/>Home</a></nav><div class='cookie-notice'>We use "
             "cookies.</div><div id=content><h1>Big &amp; small</h1><p>First, a  long\nparagraph.<p>Second &lt;b&gt;."
