@@ -218,3 +218,11 @@ def test_weights_know_training_terms_only(spark):
     placed = weights.select("doc", F.lit(7).alias("term_index"), F.col("tfidf").alias("weight"))
     found = dict(tx.sparse_features(counts.select("doc").distinct(), "doc", placed, 9).collect())
     assert found == {1: Vectors.sparse(9, {7: 1.0}), 2: Vectors.sparse(9, {})}
+
+
+def test_ngrams_split_each_text_once(spark):
+    docs = spark.createDataFrame([(1, "to be or not to be")], "tweet_id long, tweet string")
+    counts = tx.ngram_counts(docs, "tweet_id", word_tokens(F.col("tweet")), 3)
+    assert counts._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
+    assert {r.ngram: r.n for r in counts.where("size = 2").collect()} == {
+        "to be": 2, "be or": 1, "or not": 1, "not to": 1}
