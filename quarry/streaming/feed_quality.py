@@ -1,17 +1,14 @@
 """Daily quality figures of the message log, kept up to date as a stream.
 
-Two streaming queries follow the log.  One counts each micro-batch per day.
-The other remembers, for every post, where it was first published, so that a
-repeat is recognised in whatever order the messages arrive.  Both write only
-changes, each exactly once: a restarted job neither loses nor repeats any.
+A streaming query sums up each micro-batch per post and day, with the post's
+first place in the log, and writes that exactly once: a restarted job neither
+loses nor repeats any message.  Of all messages of a post, every one but the
+first in the log is a repeat.  Which is first shows when the figures are read,
+in whatever order the messages arrived.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,74 +21,51 @@ COUNTS = ["messages", "unreadable", "no_id", "no_text", "no_likes", "bad_date",
 def _messages(feed: DataFrame) -> DataFrame:
     created = so.created_time(F.col("date"))
     return so.parse_messages(feed, keep=["published_at"]).select(
-        "feed_offset", "id", "friend_of", F.col("published_at").cast("date").alias("day"), "is_object",
-        F.lit(True).alias("messages"), (~F.col("is_object")).alias("unreadable"), F.col("id").isNull().alias("no_id"),
+        "feed_offset", F.when(F.col("is_object"), F.col("id")).alias("id"), "friend_of",
+        F.col("published_at").cast("date").alias("day"), "is_object", F.lit(True).alias("messages"),
+        (~F.col("is_object")).alias("unreadable"), F.col("id").isNull().alias("no_id"),
         F.col("full_text").isNull().alias("no_text"), F.col("likes").isNull().alias("no_likes"),
         created.isNull().alias("bad_date"),
         (F.col("published_at") > created + F.expr("INTERVAL 24 HOURS")).alias("late"))
 
 
-def _daily_counts(messages: DataFrame) -> DataFrame:
-    """Messages per day with each flaw; only readable ones have the later flaws."""
-    return messages.groupBy("day").agg(*[
+def _post_days(messages: DataFrame) -> DataFrame:
+    """Messages per post and day with each flaw; only readable ones have the later flaws."""
+    return messages.groupBy("id", "friend_of", "day").agg(F.min("feed_offset").alias("feed_offset"), *[
         F.count_if(F.col(name) if name in ("messages", "unreadable") else F.col(name) & F.col("is_object")).alias(name)
         for name in COUNTS])
 
 
-def _repeats(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Days of a post's messages other than the first in the log.
-
-    The state is the first message so far.  A message from before it takes its
-    place, and the one that was first becomes a repeat.
-    """
-    seen = [(int(offset), int(day)) for batch in batches for offset, day in zip(batch.feed_offset, batch.day)]
-    if state.exists:
-        seen.append(state.get)
-    first = min(seen)
-    state.update(first)
-    seen.remove(first)
-    days = Counter(day for _, day in seen)
-    yield pd.DataFrame({"day": list(days), "republished": list(days.values())})
-
-
 def run_feed_quality(spark: SparkSession, output_path: str, checkpoint_path: str, source: str = "parquet",
                      source_path: str | None = None, topic: str | None = None, source_options: dict | None = None,
                      available_now: bool = True, processing_time: str = "1 minute"):
-    """Start (and with ``available_now`` run to the log's end) both queries.
+    """Start (and with ``available_now`` run to the log's end) the query.
 
     Later runs with the same paths go on where the last one stopped.  The
-    state is one small row per post; for long logs, choose the session's
-    RocksDB state store, which keeps it on disk.
+    output has one small row per post and day of a micro-batch.
     """
     messages = _messages(read_feed_stream(spark, source, source_path, topic, source_options))
 
-    def write_counts(batch: DataFrame, batch_id: int) -> None:
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
         # A batch that is run again replaces its own folder.
-        _daily_counts(batch).write.mode("overwrite").parquet(f"{output_path}/counts/batch_id={batch_id}")
-
-    posts = messages.where("is_object AND id IS NOT NULL").select(
-        "id", "friend_of", "feed_offset", F.unix_date("day").alias("day"))
-    repeats = posts.groupBy("id", "friend_of").applyInPandasWithState(
-        _repeats, "day int, republished long", "feed_offset long, day int", "append", "NoTimeout")
-    writers = {"counts": messages.writeStream.foreachBatch(write_counts),
-               "repeats": repeats.writeStream.format("parquet").outputMode("append")
-               .option("path", f"{output_path}/repeats")}
-    queries = []
-    for name, writer in writers.items():
-        writer = writer.option("checkpointLocation", f"{checkpoint_path}/{name}")
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
-        queries.append(writer.start())
+        _post_days(batch).write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
+
+    writer = messages.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint_path)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
+    query = writer.start()
     if available_now:
-        for query in queries:
-            query.awaitTermination()
-    return queries
+        query.awaitTermination()
+    return query
 
 
 def read_feed_quality(spark: SparkSession, output_path: str) -> DataFrame:
-    """One row per day of publishing, from all changes written so far."""
-    counts = spark.read.parquet(f"{output_path}/counts").select("day", *COUNTS)
-    repeats = spark.read.schema("day int, republished long").parquet(f"{output_path}/repeats")
-    changes = counts.unionByName(
-        repeats.select(F.date_from_unix_date("day").alias("day"), "republished"), allowMissingColumns=True)
-    names = [*COUNTS[:5], "republished", *COUNTS[5:]]
-    return changes.groupBy("day").agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names])
+    """One row per day of publishing, from all messages read so far."""
+    found = spark.read.parquet(output_path)
+    is_post = F.col("id").isNotNull()
+    counts = found.groupBy("day").agg(*[F.sum(name).alias(name) for name in COUNTS],
+                                      F.sum(F.when(is_post, F.col("messages"))).alias("posted"))
+    firsts = found.where(is_post).groupBy("id", "friend_of").agg(F.min_by("day", "feed_offset").alias("day")) \
+        .groupBy("day").agg(F.count("*").alias("first")).withColumnRenamed("day", "first_day")
+    republished = F.coalesce("posted", F.lit(0)) - F.coalesce("first", F.lit(0))
+    return counts.join(firsts, F.col("day").eqNullSafe(F.col("first_day")), "left").select(
+        "day", *COUNTS[:5], republished.alias("republished"), *COUNTS[5:])
