@@ -1,6 +1,6 @@
 """Three-class sentiment model on fixed word-vector features.
 
-Feature steps, all Spark expressions and joins: clean the text, map the first
+Feature steps, all within a row: clean the text, map the first
 ten tokens to vocabulary ids (unknown words to a reserved id, padded), and
 concatenate the ids' fixed word vectors into one 500-value feature vector.
 The classifier is MLlib multinomial logistic regression, trained as a Spark
@@ -15,6 +15,9 @@ from __future__ import annotations
 
 import json
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -22,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import ENGLISH_STOP_WORDS, clean_tokens
-from quarry.operators import text as tx
 
 UNSCORED_CLASS = 1
 
@@ -35,26 +37,46 @@ class SentimentModel:
 
     # -- features -------------------------------------------------------------------
     @staticmethod
-    def features(docs: DataFrame, doc_col: str, text_col: str, vectors: DataFrame,
-                 params: dict) -> DataFrame:
-        tokens = clean_tokens(F.col(text_col), params["stop_words"])
-        base = docs.select(doc_col, tokens.alias("__tokens"))
-        ids = tx.lookup_ids(base, doc_col, F.col("__tokens"), vectors, params["length"],
-                            params["pad_id"], F.lit(params["unknown_id"]))
-        emb = tx.embed_ids(ids, doc_col, vectors, params["dim"])
-        return emb.select(doc_col, array_to_vector("features").alias("features"))
+    def features(docs: DataFrame, text_col: str, vectors: DataFrame, params: dict) -> DataFrame:
+        """``docs`` with a column ``features``.  The word vectors are part of the
+        model and go to every task, so that no text has to move."""
+        known = vectors.select("word_id", "word", "vector").toPandas().sort_values("word_id") \
+                       .drop_duplicates("word_id")
+        length, dim = params["length"], params["dim"]
+        # One more row, of zeros, for ids without a vector.
+        table = np.zeros((len(known) + 1, dim), np.float32)
+        if len(known):
+            table[:-1] = np.stack(known.vector)
+        rows = {int(word_id): row for row, word_id in enumerate(known.word_id)}
+        pad, unknown = (rows.get(params[name], len(known)) for name in ("pad_id", "unknown_id"))
+        # Of equal words, the one with the smallest id counts.
+        words = known.reset_index(drop=True).word.dropna().drop_duplicates()
+        shared = docs.sparkSession.sparkContext.broadcast((pa.array(words, pa.string()), words.index.to_numpy(), table))
+
+        @F.arrow_udf("array<float>")
+        def embed(tokens: pa.Array) -> pa.Array:
+            word, row, vector = shared.value
+            count = pc.list_value_length(tokens).fill_null(0).to_numpy()
+            found = pc.index_in(tokens.flatten(), value_set=word).fill_null(-1).to_numpy()
+            ids = np.full((len(tokens), length), pad)
+            ids[np.arange(length) < count[:, None]] = np.where(found < 0, unknown, np.append(row, unknown)[found])
+            values = pa.array(vector[ids].ravel())
+            return pa.ListArray.from_arrays(pa.array(np.arange(len(tokens) + 1) * length * dim, pa.int32()), values)
+
+        tokens = F.slice(clean_tokens(F.col(text_col), params["stop_words"]), 1, length)
+        return docs.withColumn("features", array_to_vector(embed(tokens)))
 
     # -- training ----------------------------------------------------------------------
     @classmethod
-    def fit(cls, docs: DataFrame, doc_col: str, text_col: str, label_col: str,
+    def fit(cls, docs: DataFrame, text_col: str, label_col: str,
             vectors: DataFrame, max_iter: int = 100, reg: float = 1e-4, tol: float = 1e-4,
             length: int = 10, pad_id: int = 0, dim: int = 50,
             stop_words=tuple(ENGLISH_STOP_WORDS)) -> "SentimentModel":
         unknown = vectors.agg(F.max("word_id")).first()[0]
         params = {"length": length, "pad_id": pad_id, "unknown_id": int(unknown), "dim": dim,
                   "stop_words": list(stop_words)}
-        feats = cls.features(docs, doc_col, text_col, vectors, params)
-        train = feats.join(docs.select(doc_col, F.col(label_col).cast("double").alias("label")), doc_col)
+        train = cls.features(docs.select(text_col, F.col(label_col).cast("double").alias("label")), text_col,
+                             vectors, params).select("features", "label")
         lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial",
                                 maxIter=max_iter, regParam=reg, standardization=True, tol=tol)
         model = Pipeline(stages=[lr]).fit(train)
@@ -65,20 +87,16 @@ class SentimentModel:
         return list(self.classifier.stages[-1].summary.objectiveHistory)
 
     # -- scoring -----------------------------------------------------------------------
-    def transform(self, docs: DataFrame, doc_col: str, text_col: str) -> DataFrame:
+    def transform(self, docs: DataFrame, text_col: str) -> DataFrame:
         """Adds prediction and p0, p1, p2 (class probabilities); null text is
         unscorable and gets class 1 with null probabilities and scored false."""
-        feats = self.features(docs.filter(F.col(text_col).isNotNull()), doc_col, text_col,
+        feats = self.features(docs.select(F.struct("*").alias("__doc"), F.col(text_col).alias("__text")), "__text",
                               self.vectors, self.params)
-        scored = self.classifier.transform(feats).select(
-            doc_col, F.col("prediction").cast("int").alias("__pred"),
-            vector_to_array("probability").alias("__prob"))
-        out = docs.join(scored, doc_col, "left")
-        return out.select(*docs.columns,
-                          F.coalesce(F.col("__pred"), F.lit(UNSCORED_CLASS)).alias("prediction"),
-                          F.col("__prob")[0].alias("p0"), F.col("__prob")[1].alias("p1"),
-                          F.col("__prob")[2].alias("p2"),
-                          F.col("__pred").isNotNull().alias("scored"))
+        known = F.col("__text").isNotNull()
+        prob = F.when(known, vector_to_array("probability"))
+        return self.classifier.transform(feats).select(
+            "__doc.*", F.when(known, F.col("prediction").cast("int")).otherwise(UNSCORED_CLASS).alias("prediction"),
+            prob[0].alias("p0"), prob[1].alias("p1"), prob[2].alias("p2"), known.alias("scored"))
 
     # -- persistence -------------------------------------------------------------------
     def save(self, path: str) -> None:

@@ -28,7 +28,7 @@ def labelled_three_class(spark: SparkSession, tables_dir: str, seed: int = SEED)
 def train_sentiment_model(spark: SparkSession, tables_dir: str, max_iter: int = 100) -> SentimentModel:
     docs = labelled_three_class(spark, tables_dir)
     vectors = Tables(spark, tables_dir).word_vectors
-    return SentimentModel.fit(docs.filter("is_train"), "tweet_id", "tweet", "label", vectors,
+    return SentimentModel.fit(docs.filter("is_train"), "tweet", "label", vectors,
                               max_iter=max_iter)
 
 
@@ -41,7 +41,7 @@ def sentiment_embedding_classifier(spark: SparkSession, tables_dir: str,
     model = train_sentiment_model(spark, tables_dir)
     spark.createDataFrame(list(enumerate(model.loss_history)), "iteration int, loss double") \
          .write.mode("overwrite").parquet(f"{out}/loss_history")
-    test = model.transform(docs.filter(~F.col("is_train")), "tweet_id", "tweet")
+    test = model.transform(docs.filter(~F.col("is_train")), "tweet")
     test.agg(F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("validation_accuracy")) \
         .write.mode("overwrite").parquet(f"{out}/validation")
     model.save(f"{out}/model")
@@ -54,13 +54,13 @@ def sentiment_model_roundtrip(spark: SparkSession, tables_dir: str,
     path = model_dir or scratch_path(spark, "sentiment-model")
     docs = labelled_three_class(spark, tables_dir).select("tweet_id", "tweet")
     model = train_sentiment_model(spark, tables_dir)
-    before = model.transform(docs, "tweet_id", "tweet") \
+    before = model.transform(docs, "tweet") \
                   .select("tweet_id", F.col("prediction").alias("prediction_before"))
     model.save(path)
     fresh = spark.newSession()
     reloaded = SentimentModel.load(fresh, path)
     fresh_docs = labelled_three_class(fresh, tables_dir).select("tweet_id", "tweet")
-    after = reloaded.transform(fresh_docs, "tweet_id", "tweet") \
+    after = reloaded.transform(fresh_docs, "tweet") \
                     .select("tweet_id", F.col("prediction").alias("prediction_after"))
     # bring the reloaded predictions back as data of the first session
     after_path = f"{path}-predictions"
@@ -71,17 +71,17 @@ def sentiment_model_roundtrip(spark: SparkSession, tables_dir: str,
 def model_scored_posts(spark: SparkSession, tables_dir: str, model: SentimentModel | None = None) -> DataFrame:
     """Each post's day, author, profile and mood, by the lexicon and by the model.
 
-    Both scorers join their results back to the posts, so the parsed posts are
+    The model needs nothing but the text, so it scores the posts where they are;
+    only their classes go on.  The lexicon reads the posts twice, so they are
     checkpointed first and the message log is parsed once.
     """
-    posts = cut_lineage(social.posts(spark, tables_dir).select(
-        F.struct("id", "friend_of").alias("post"), "sent_by", so.post_day(F.col("date")).alias("day"), "full_text"))
-    lexicon = so.lexicon_scores(posts, Tables(spark, tables_dir).sentiment_lexicon, ["post"])
+    posts = social.posts(spark, tables_dir).select(
+        F.struct("id", "friend_of").alias("post"), "sent_by", so.post_day(F.col("date")).alias("day"), "full_text")
     m = model or train_sentiment_model(spark, tables_dir)
-    classes = m.transform(posts.select("post", "full_text"), "post", "full_text") \
-               .select("post", F.col("prediction").alias("model_sentiment"))
-    return lexicon.join(classes, "post").select("post.id", "post.friend_of", "sent_by", "day",
-                                                "lex_sentiment", "model_sentiment")
+    posts = cut_lineage(m.transform(posts, "full_text").drop("p0", "p1", "p2", "scored")
+                        .withColumnRenamed("prediction", "model_sentiment"))
+    return so.lexicon_scores(posts, Tables(spark, tables_dir).sentiment_lexicon, ["post"]).select(
+        "post.id", "post.friend_of", "sent_by", "day", "lex_sentiment", "model_sentiment")
 
 
 def sentiment_contagion_report(spark: SparkSession, tables_dir: str) -> DataFrame:

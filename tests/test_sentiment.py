@@ -1,7 +1,13 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from pyspark.ml.functions import vector_to_array
+
+from quarry.functions.text import clean_tokens
+from quarry.operators import text as tx
+from quarry.operators.sentiment_model import SentimentModel
 from quarry.plans import sentiment as se
+from quarry.sources.tables import Tables
 
 
 def test_model_round_trip_is_identical(spark, data_dir, scratch_dir):
@@ -31,3 +37,17 @@ def test_contagion_report_shape(spark, data_dir):
     assert (rep.total > 0).all() and (rep.p_total > 0).all()
     for c in ("sent_avg", "p_sent_avg", "lex_avg", "p_lex_avg"):
         assert rep[c].between(0, 2).all()
+
+
+def test_features_without_moving_texts(spark, data_dir):
+    """The features are those of joins with the word vectors, but no row is shuffled."""
+    vectors = Tables(spark, f"{data_dir}/sf0.001").word_vectors
+    params = {"length": 10, "pad_id": 0, "dim": 50, "stop_words": [],
+              "unknown_id": vectors.agg(F.max("word_id")).first()[0]}
+    docs = Tables(spark, f"{data_dir}/sf0.001").labelled_tweets.select("tweet_id", "tweet").where("tweet IS NOT NULL")
+    found = SentimentModel.features(docs, "tweet", vectors, params)
+    assert "Exchange" not in found._jdf.queryExecution().toString()
+    ids = tx.lookup_ids(docs, "tweet_id", clean_tokens(F.col("tweet"), []), vectors, 10, 0, F.lit(params["unknown_id"]))
+    joined = tx.embed_ids(ids, "tweet_id", vectors, 50).withColumnRenamed("features", "expected")
+    both = found.select("tweet_id", vector_to_array("features", "float32").alias("features")).join(joined, "tweet_id")
+    assert both.count() == docs.count() > 0 and both.where("features != expected").count() == 0
