@@ -76,3 +76,16 @@ def test_archive_objects_of_single_profiles(spark, scratch_dir):
     alone = read_column_archive(spark, archive, table.schema, keys=[None, "b/c=d"]).drop("row_number")
     assert alone.exceptAll(table.where("friend_of IS NULL OR friend_of = 'b/c=d'")).count() == 0
     assert alone.count() == 20
+
+
+def test_lexicon_scores_posts_where_they_are(spark):
+    from quarry.operators.social import lexicon_scores
+    # Made-up posts; the lexicon names one term twice and one without a polarity.
+    posts = spark.createDataFrame([(1, "Good, good day"), (2, "so-so"), (3, None), (4, "odd good")], "id long, full_text string")
+    lexicon = spark.createDataFrame([("good", 0.9), ("day", 0.0), ("good", 0.3), ("odd", None)], "term string, polarity double")
+    scored = lexicon_scores(posts, lexicon)
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+    rows = {r.id: (r.matched, r.polarity and round(r.polarity, 6), r.lex_sentiment) for r in scored.collect()}
+    assert rows == {1: (5, 0.48, 1), 2: (0, None, 1), 3: (0, None, 1), 4: (3, 0.6, 2)}
+    nothing = lexicon_scores(posts, lexicon.limit(0)).collect()
+    assert [(r.matched, r.polarity) for r in nothing] == [(0, None)] * 4
